@@ -250,6 +250,8 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
     n_train = train.count()
     train.unpersist()
     model.write().overwrite().save(store.path("model"))
+    # Score with the stored model: what later scoring runs will load, without the fit's summary.
+    model = PipelineModel.load(store.path("model"))
 
     valid = delayed_probability(model, build_features(valid_rows, clock, route, category))
     write_table(valid.select("order_id", "order_item_id", "probabilidade_atraso", LABEL), store.root, "validation")

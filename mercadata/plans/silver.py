@@ -288,3 +288,9 @@ SILVER_PRODUCTS_SQL = f"WITH {SILVER_PRODUCTS_CTE} SELECT * FROM s_products"
 SILVER_ITEMS_SQL = f"WITH {SILVER_ITEMS_CTE} SELECT * FROM s_items"
 SILVER_PAYMENTS_SQL = f"WITH {SILVER_PAYMENTS_CTE} SELECT * FROM s_payments"
 SILVER_REVIEWS_SQL = f"WITH {SILVER_REVIEWS_CTE} SELECT * FROM s_reviews"
+
+
+def products_median_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate medians of the positive product measures, for catalogues too large for exact."""
+    from mercadata.operators.aggregates import approx_positive_medians
+    return approx_positive_medians(read_source(spark, source_dir, "products"), PRODUCT_MEASURES)
