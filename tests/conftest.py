@@ -35,4 +35,4 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{os.path.dirname(data_root().rstrip('/'))}/odd" if not os.path.isdir(f"{data_root()}/odd") else f"{data_root()}/odd"
+    return f"{data_root()}/odd"
