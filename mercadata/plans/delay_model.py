@@ -184,10 +184,16 @@ def with_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     return train.crossJoin(F.broadcast(counts)).withColumn("weight", w).drop("__n", "__pos")
 
 
-def forest_pipeline(num_trees: int = 60, max_depth: int = 8, seed: int = SEED) -> Pipeline:
+NUM_TREES, MAX_DEPTH, MIN_ROWS_PER_NODE = 100, 5, 10
+
+
+def forest_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+                    min_rows_per_node: int = MIN_ROWS_PER_NODE) -> Pipeline:
+    """Feature assembly and a class-weighted random forest; shallow trees, which generalise
+    better than deep ones on the few late deliveries."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
-                                    maxDepth=max_depth, seed=seed, minInstancesPerNode=5)
+                                    maxDepth=max_depth, seed=seed, minInstancesPerNode=min_rows_per_node)
     return Pipeline(stages=[assembler, forest])
 
 
@@ -219,7 +225,7 @@ class ModelStore:
 
 
 def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None = None,
-                      num_trees: int = 60, max_depth: int = 8, seed: int = SEED) -> None:
+                      num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> None:
     """Fit and save everything scoring needs: model, config, lookups, importance and validation.
 
     ``orders`` restricts the training population (default: all delivered orders). Saved under
@@ -262,7 +268,8 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
     metrics = classification_metrics(valid, threshold, "probabilidade_atraso").first()
     importances = model.stages[-1].featureImportances.toArray().tolist()
     spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURES, importances)],
-                          "feature string, importance double").write.mode("overwrite").parquet(store.path("feature_importance"))
+                          "feature string, importance double").coalesce(1).write.mode("overwrite").parquet(
+        store.path("feature_importance"))  # ten rows, kept in config order in one file
     summary = [(n_train, valid.count(), threshold, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"])]
     spark.createDataFrame(summary, "n_train bigint, n_valid bigint, best_threshold double, accuracy double, "
                                    "precision double, recall double, f1 double").write.mode("overwrite").parquet(store.path("summary"))
