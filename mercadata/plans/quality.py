@@ -145,3 +145,55 @@ def _width_sql(table: str, col: str) -> str:
 
 WAREHOUSE_CONFORMANCE_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
     _width_sql(t, c) for t, cols in _GOLD_COLUMNS.items() for c in cols)
+
+
+# Column types the warehouse declares for each gold table, in its column order. Columns that only
+# the Parquet layer carries (ingestion_date, has_comment) are not part of the warehouse tables.
+WAREHOUSE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
+    "dim_calendario": [("id_data", "int"), ("data", "date"), ("ano", "int"), ("mes", "int"), ("dia", "int"),
+                       ("trimestre", "int"), ("dia_semana", "int"), ("nome_dia", "string"), ("is_fim_de_semana", "int")],
+    "dim_clientes": [("customer_id", "string"), ("customer_unique_id", "string"), ("city_final", "string"),
+                     ("customer_state", "string"), ("regiao", "string"), ("location_full", "string"),
+                     ("geolocation_lat", "double"), ("geolocation_lng", "double")],
+    "dim_produtos": [("product_id", "string"), ("product_category_name", "string"), ("product_weight_g", "double"),
+                     ("volume_cm3", "double")],
+    "dim_vendedores": [("seller_id", "string"), ("city_final", "string"), ("seller_state", "string"),
+                       ("location_full", "string"), ("geolocation_lat", "double"), ("geolocation_lng", "double")],
+    "fato_vendas": [("order_id", "string"), ("order_item_id", "int"), ("product_id", "string"), ("seller_id", "string"),
+                    ("customer_id", "string"), ("horario_venda", "timestamp_ntz"), ("fk_data_venda", "int"),
+                    ("order_status", "string"), ("price", "decimal(10,2)"), ("freight_value", "decimal(10,2)"),
+                    ("total_value", "decimal(10,2)"), ("delivery_days", "int"), ("delay_diff_days", "int"),
+                    ("is_delayed", "int")],
+    "fato_pagamentos": [("order_id", "string"), ("payment_sequential", "int"), ("payment_type", "string"),
+                        ("payment_installments", "int"), ("payment_value", "decimal(10,2)")],
+    "fato_reviews": [("review_id", "string"), ("order_id", "string"), ("review_score", "int"),
+                     ("review_comment_title", "string"), ("review_comment_message", "string"),
+                     ("review_creation_date", "timestamp_ntz"), ("review_answer_timestamp", "timestamp_ntz")],
+}
+
+
+def warehouse_rows(table: str, df: DataFrame) -> DataFrame:
+    """A gold table projected and cast to its warehouse columns, ready for a JDBC load."""
+    from mercadata.operators.quality import conform
+    return conform(df, WAREHOUSE_SCHEMAS[table])
+
+
+def warehouse_loader(url: str, properties: dict[str, str]):
+    """A ``load`` hook for ``refresh_gold``: refuses a table with rule violations, else reloads it.
+
+    A table whose rows break a key, not-null or width rule is not loaded and fails the job, so
+    its previous warehouse content stays.
+    """
+    from mercadata.sources.jdbc import reload_table
+
+    def load(table: str, df: DataFrame) -> None:
+        keys = GOLD_KEYS[table]
+        problems = key_violations(table, df, keys).limit(1).count()
+        problems += null_counts(table, df, GOLD_REQUIRED[table]).where("null_rows > 0").limit(1).count()
+        widths = width_violations(table, df, WAREHOUSE_WIDTHS, WAREHOUSE_MONEY)
+        problems += 0 if widths is None else widths.limit(1).count()
+        if problems:
+            raise ValueError(f"{table} breaks a warehouse rule; see the quality queries")
+        reload_table(warehouse_rows(table, df), url, table, properties)
+
+    return load

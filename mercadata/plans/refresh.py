@@ -100,3 +100,17 @@ GOLD_REFRESH_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in ["dim_calendario", "dim_clientes", "dim_produtos", "dim_vendedores", "fato_vendas",
                  "fato_pagamentos", "fato_reviews"])
+
+_PREDICTED_ORDERS = f"""SELECT 'predictions' AS layer, 'fato_previsoes_logistica' AS table_name, count(DISTINCT o.order_id) AS row_count
+FROM s_orders o JOIN s_items i ON o.order_id = i.order_id JOIN dim_produtos p ON i.product_id = p.product_id
+JOIN dim_clientes c ON o.customer_id = c.customer_id JOIN dim_vendedores v ON i.seller_id = v.seller_id
+WHERE o.order_status IN ('shipped', 'processing', 'invoiced')"""
+DAILY_REFRESH_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {name}"
+     for name in ["customers", "geolocation", "order_items", "order_payments", "order_reviews", "products", "sellers",
+                  "shop_orders"]]
+    + [f"SELECT 'silver' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {cte}" for name, cte in _SILVER_COUNTS]
+    + [f"SELECT 'gold' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {name}"
+       for name in ["dim_calendario", "dim_clientes", "dim_produtos", "dim_vendedores", "fato_vendas",
+                    "fato_pagamentos", "fato_reviews"]]
+    + [_PREDICTED_ORDERS])
