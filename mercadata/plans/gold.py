@@ -235,3 +235,33 @@ DIM_VENDEDORES_SQL = f"WITH {GOLD_CTES} SELECT * FROM dim_vendedores"
 FATO_VENDAS_SQL = f"WITH {GOLD_CTES} SELECT * FROM fato_vendas"
 FATO_PAGAMENTOS_SQL = f"WITH {GOLD_CTES} SELECT * FROM fato_pagamentos"
 FATO_REVIEWS_SQL = f"WITH {GOLD_CTES} SELECT * FROM fato_reviews"
+
+
+class StoredSilver:
+    """Silver tables as written by ``refresh_silver`` under ``silver_root``."""
+
+    def __init__(self, spark: SparkSession, silver_root: str):
+        self.spark, self.root = spark, silver_root.rstrip("/")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+
+
+class StoredGold:
+    """Gold tables as written by ``refresh_gold``, with the same interface as ``Gold``.
+
+    Dashboards and the model read the stored star schema this way instead of rebuilding it, so
+    a question scans only the gold columns it needs.
+    """
+
+    def __init__(self, spark: SparkSession, gold_root: str, silver_root: str):
+        self.spark, self.root = spark, gold_root.rstrip("/")
+        self.silver = StoredSilver(spark, silver_root)
+        self.src = self.silver  # its ``orders`` carries the source order columns
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in GOLD_TABLES:
+            raise AttributeError(name)
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet")

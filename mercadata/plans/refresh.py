@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercadata.plans.bronze import snapshot_parquet
 from mercadata.plans.common import layer_root
 from mercadata.plans.delay_model import ModelStore, in_flight_rows, score_orders, train_delay_model
-from mercadata.plans.gold import GOLD_CTES, Gold, refresh_gold
+from mercadata.plans.gold import GOLD_CTES, StoredGold, refresh_gold
 from mercadata.plans.silver import refresh_silver
 from mercadata.sources.tables import write_counted
 
@@ -48,7 +48,7 @@ def refresh_all(spark: SparkSession, source_dir: str, lake_root: str, start_at:
     store = ModelStore(f"{lake_root}/models/delay")
 
     def predict() -> DataFrame:
-        gold = Gold(spark, bronze)
+        gold = StoredGold(spark, gold_root, silver)  # the tables the previous steps wrote
         if not store.is_complete(spark):
             train_delay_model(gold, store)
         n = write_counted(score_orders(gold, store, in_flight_rows(gold)), gold_root, "fato_previsoes_logistica")

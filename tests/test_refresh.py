@@ -52,3 +52,15 @@ def test_rerun_from_a_step_gives_same_tables(spark, sf0001):
     assert gold_before == gold_after
     assert {k: v for k, v in counts.items() if k[0] != "bronze"} == again
     assert counts[("bronze", "shop_orders")] == read_source(spark, sf0001, "shop_orders").count()
+
+
+def test_stored_gold_answers_like_lazy_gold(spark, sf0001):
+    from mercadata.plans import analytics as A
+    from mercadata.plans.gold import Gold, StoredGold
+
+    lake = tempfile.mkdtemp(prefix="lake-")
+    refresh_all(spark, sf0001, lake, retries=0)
+    stored = A.Marts(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"))
+    lazy = A.Marts(Gold(spark, sf0001))
+    for question in [A.sla_by_region, A.executive_kpis, A.category_pareto, A.rating_by_delay]:
+        assert sorted(map(str, question(stored).collect())) == sorted(map(str, question(lazy).collect()))
