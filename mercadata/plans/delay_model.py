@@ -440,7 +440,7 @@ SELECT order_id, order_item_id,
   coalesce(product_weight_g, 0) AS product_weight_g, coalesce(volume_cm3, 0) AS volume_cm3,
   coalesce({hav.replace('h', '(' + h + ')')}, 0) AS distancia_km,
   coalesce(CASE WHEN volume_cm3 + 1 = 0 THEN NULL ELSE product_weight_g / (volume_cm3 + 1) END, 0) AS densidade_prod,
-  CAST(isodow(order_purchase_timestamp) - 1 AS DOUBLE) AS dia_semana_compra,
+  coalesce(CAST(isodow(order_purchase_timestamp) - 1 AS DOUBLE), 0) AS dia_semana_compra,
   coalesce(rr.risk, 0.07) AS risk_route, coalesce(cr.risk, 0.07) AS risk_category,
   CASE WHEN {hh} >= 0 THEN {hh} ELSE 24.0 END AS handling_time_h{', is_delayed' if label else ''}
 FROM {rows} r, clock

@@ -66,3 +66,8 @@ def test_layer_counts(spark, sf0001):
     assert_matches(B.bronze_snapshot(spark, sf0001), B.BRONZE_COUNTS_SQL, sf0001)
     assert_matches(R.silver_refresh(spark, sf0001), R.SILVER_REFRESH_SQL, sf0001)
     assert_matches(R.gold_refresh(spark, sf0001), R.GOLD_REFRESH_SQL, sf0001)
+
+
+@pytest.mark.parametrize("name", MODEL_INPUTS)
+def test_model_inputs_odd(spark, odd, name):
+    assert_matches(getattr(M, name + "_query")(spark, odd), getattr(M, name.upper() + "_SQL"), odd)
