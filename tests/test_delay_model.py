@@ -68,3 +68,21 @@ def test_backtest_beats_base_rate(spark, sf001):
     alerts, true_alerts = sum(r["alerts"] for r in rows), sum(r["true_alerts"] for r in rows)
     orders, delayed = sum(r["orders"] for r in rows), sum(r["delayed"] for r in rows)
     assert alerts > 0 and true_alerts / alerts > delayed / orders
+
+
+def test_nothing_in_flight_gives_empty_table(spark, sf0001):
+    import tempfile
+
+    from mercadata.schemas import SOURCE_SCHEMAS
+    from mercadata.sources.tables import read_source, write_table
+
+    folder = tempfile.mkdtemp(prefix="no-flight-")
+    for name in SOURCE_SCHEMAS:
+        df = read_source(spark, sf0001, name)
+        if name == "shop_orders":  # every order closed: in-flight ones become canceled
+            df = df.withColumn("order_status", F.when(F.col("order_status").isin(*M.IN_FLIGHT_STATUSES), "canceled")
+                               .otherwise(F.col("order_status")))
+        write_table(df, folder, name)
+    preds = M.predictions(spark, folder)
+    assert preds.count() == 0
+    assert preds.columns == ["order_id", "probabilidade_atraso", "alerta_atraso"]
