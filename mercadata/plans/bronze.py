@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mercadata.plans.common import layer_root
 from mercadata.schemas import SOURCE_SCHEMAS
-from mercadata.sources.tables import read_source, write_counted
+from mercadata.sources.tables import read_source, write_all, write_counted
 
 
 def stamp(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
@@ -30,10 +30,9 @@ def snapshot(spark: SparkSession, read: Callable[[str], DataFrame], bronze_root:
     Returns one row per table with the rows written (0 when an empty input was skipped). Each
     table is read and written by the executors in one pass; a failure raises.
     """
-    counts = []
-    for name in tables or list(SOURCE_SCHEMAS):
-        counts.append((name, write_counted(stamp(read(name), load_time), bronze_root, name, skip_empty=True)))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    jobs = {name: (lambda n=name: write_counted(stamp(read(n), load_time), bronze_root, n, skip_empty=True))
+            for name in tables or list(SOURCE_SCHEMAS)}
+    return spark.createDataFrame(write_all(jobs), "table_name string, row_count bigint")
 
 
 def snapshot_parquet(spark: SparkSession, source_dir: str, bronze_root: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -27,12 +28,13 @@ from mercadata.plans.analytics import IN_FLIGHT_STATUSES, REVENUE, ratio
 from mercadata.plans.common import layer_root
 from mercadata.plans.gold import GOLD_CTES, Gold
 from mercadata.sources.lookups import load_lookup, save_lookup
-from mercadata.sources.tables import write_table
+from mercadata.sources.tables import write_counted, write_table
 
 # Model inputs, in the order the model expects them.
 FEATURES = ["price", "freight_value", "product_weight_g", "volume_cm3", "distancia_km", "densidade_prod",
             "dia_semana_compra", "risk_route", "risk_category", "handling_time_h"]
 LABEL = "is_delayed"
+LOG = logging.getLogger("mercadata.delay_model")
 SEED = 42
 TRAIN_SHARE = 80  # percent of orders, by hash bucket
 BACKTEST_CUTOFF = dt.date(2018, 5, 1)
@@ -397,7 +399,8 @@ def predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     gold, store = trained_store(spark, source_dir)
     scored = score_orders(gold, store, in_flight_rows(gold))
     root = layer_root(spark, "gold")
-    write_table(scored, root, "fato_previsoes_logistica")
+    n = write_counted(scored, root, "fato_previsoes_logistica")  # an empty input still replaces the table
+    LOG.info("scored %d in-flight orders", n)
     return spark.read.parquet(f"{root}/fato_previsoes_logistica.parquet")
 
 

@@ -20,7 +20,7 @@ from mercadata.plans.common import publish
 from mercadata.plans.silver import (
     SILVER_CTES, Silver, build_located, build_products,
 )
-from mercadata.sources.tables import Sources, write_counted
+from mercadata.sources.tables import Sources, write_all, write_counted
 
 CALENDAR_START = dt.date(2016, 1, 1)
 CALENDAR_END = dt.date(2020, 12, 31)
@@ -149,10 +149,12 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str,
         "fato_pagamentos": lambda: read("order_payments"),
         "fato_reviews": lambda: build_fato_reviews(read("order_reviews")),
     }
-    counts = []
-    for name, build in builders.items():
-        counts.append((name, write_counted(build(), gold_root, name)))
-        if load is not None:
+    write = lambda n, b: (lambda: write_counted(b(), gold_root, n))
+    dims = [n for n in builders if n.startswith("dim_")]
+    counts = write_all({n: write(n, builders[n]) for n in dims})
+    counts += write_all({n: write(n, b) for n, b in builders.items() if n not in dims})
+    if load is not None:  # one table at a time, dimensions before facts
+        for name in builders:
             load(name, spark.read.parquet(f"{gold_root}/{name}.parquet"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

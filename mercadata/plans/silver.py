@@ -17,7 +17,7 @@ from mercadata.functions.timefn import floor_days, late_flag
 from mercadata.operators.aggregates import impute_positive_median, modal_value
 from mercadata.plans.common import publish
 from mercadata.plans.sqlfrag import sql_floor_days, sql_normalize, sql_pad_zip, sql_title
-from mercadata.sources.tables import Sources, read_source, write_counted
+from mercadata.sources.tables import Sources, read_source, write_all, write_counted
 
 GEO_ZIP = "geolocation_zip_code_prefix"
 GEO_COLUMNS = [GEO_ZIP, "geolocation_city", "geolocation_state", "geolocation_lat", "geolocation_lng",
@@ -151,8 +151,7 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> D
         "order_payments": lambda: silver.order_payments,
         "order_reviews": lambda: silver.order_reviews,
     }
-    for name, build in builders.items():
-        counts.append((name, write_counted(build(), silver_root, name)))
+    counts += write_all({name: (lambda n=name, b=build: write_counted(b(), silver_root, n)) for name, build in builders.items()})
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

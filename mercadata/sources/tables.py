@@ -7,6 +7,8 @@ A layer (bronze, silver, gold, ...) is a folder holding one Parquet dataset per
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,3 +82,16 @@ def write_counted(df: DataFrame, root: str, name: str, skip_empty: bool = False,
     obs = Observation(f"rows_{name}")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, partition_by)
     return int(obs.get["rows"])
+
+
+def write_all(jobs: dict[str, Callable[[], int]], max_parallel: int = 4) -> list[tuple[str, int]]:
+    """Run independent table writes as concurrent Spark jobs; (name, rows) in the given order.
+
+    Each write is already spread over the executors; running several at once keeps the cluster
+    busy while small tables finish. The first failure is raised once all writes have ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+    return [(name, futures[name].result()) for name in jobs]
