@@ -86,3 +86,11 @@ def test_nothing_in_flight_gives_empty_table(spark, sf0001):
     preds = M.predictions(spark, folder)
     assert preds.count() == 0
     assert preds.columns == ["order_id", "probabilidade_atraso", "alerta_atraso"]
+
+
+def test_class_weights_balance_classes(spark):
+    rows = spark.createDataFrame([(1,), (0,), (0,), (0,)], "is_delayed int")
+    got = sorted((r["is_delayed"], r["weight"]) for r in M.with_class_weights(rows).collect())
+    assert got == [(0, 4 / 6), (0, 4 / 6), (0, 4 / 6), (1, 2.0)]
+    only_on_time = spark.createDataFrame([(0,), (0,)], "is_delayed int")
+    assert [r["weight"] for r in M.with_class_weights(only_on_time).collect()] == [1.0, 1.0]
