@@ -183,7 +183,7 @@ def with_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Weight each row n / (2 * rows of its class), so both classes weigh the same in total."""
     counts = train.agg(F.count(F.lit(1)).alias("__n"), F.count_if(F.col(label) == 1).alias("__pos"))
     n, pos = F.col("__n").cast("double"), F.col("__pos").cast("double")
-    # A class with no rows gets no weight to compute; its (absent) rows never need one.
+    # n / (2 * rows of the class); a class without rows has no rows to weigh, so no division by 0.
     w = F.when(F.col(label) == 1, F.try_divide(n, 2.0 * pos)).otherwise(F.try_divide(n, 2.0 * (n - pos)))
     return train.crossJoin(F.broadcast(counts)).withColumn("weight", F.coalesce(w, F.lit(1.0))).drop("__n", "__pos")
 

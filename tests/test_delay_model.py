@@ -93,4 +93,4 @@ def test_class_weights_balance_classes(spark):
     got = sorted((r["is_delayed"], r["weight"]) for r in M.with_class_weights(rows).collect())
     assert got == [(0, 4 / 6), (0, 4 / 6), (0, 4 / 6), (1, 2.0)]
     only_on_time = spark.createDataFrame([(0,), (0,)], "is_delayed int")
-    assert [r["weight"] for r in M.with_class_weights(only_on_time).collect()] == [1.0, 1.0]
+    assert [r["weight"] for r in M.with_class_weights(only_on_time).collect()] == [0.5, 0.5]  # n / (2 * 2), no error
