@@ -43,7 +43,7 @@ def snapshot_parquet(spark: SparkSession, source_dir: str, bronze_root: str,
 
 def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the source tables under ``source_dir`` into this session's bronze layer."""
-    return snapshot_parquet(spark, source_dir, layer_root(spark, "bronze"))
+    return snapshot_parquet(spark, source_dir, layer_root(spark, "bronze", source_dir))
 
 
 # Reference SQL (DuckDB, over the source tables as views): rows copied per table.

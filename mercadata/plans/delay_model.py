@@ -8,7 +8,6 @@ order's items stay on one side; route and category risks are fitted on the train
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 import logging
 
@@ -335,8 +334,7 @@ def critical_orders(predictions: DataFrame, gold: Gold, k: int = 20) -> DataFram
 # --- query entry points ----------------------------------------------------------------------
 
 def _store(spark: SparkSession, source_dir: str, kind: str) -> ModelStore:
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-    return ModelStore(f"{layer_root(spark, 'models')}/{kind}-{tag}")
+    return ModelStore(f"{layer_root(spark, 'models', source_dir)}/{kind}")
 
 
 def trained_store(spark: SparkSession, source_dir: str) -> tuple[Gold, ModelStore]:
@@ -358,7 +356,7 @@ def delay_training_features_query(spark, source_dir):
 def fit_route_risk_query(spark, source_dir):
     """Delay rate per route over all delivered items, saved as a route lookup."""
     rates = fit_rates(delivered_rows(Gold(spark, source_dir)), "route_key")
-    path = f"{layer_root(spark, 'lookups')}/route_risk"
+    path = f"{layer_root(spark, 'lookups', source_dir)}/route_risk"
     save_lookup(as_lookup(rates, "route_key"), path)
     return rates
 
@@ -366,7 +364,7 @@ def fit_route_risk_query(spark, source_dir):
 def fit_category_risk_query(spark, source_dir):
     """Delay rate per product category over all delivered items, saved as a category lookup."""
     rates = fit_rates(delivered_rows(Gold(spark, source_dir)), "product_category_name")
-    path = f"{layer_root(spark, 'lookups')}/category_risk"
+    path = f"{layer_root(spark, 'lookups', source_dir)}/category_risk"
     save_lookup(as_lookup(rates, "product_category_name"), path)
     return rates
 
@@ -387,8 +385,8 @@ def train_delay_model_query(spark, source_dir):
 def feature_importance_query(spark, source_dir):
     _, store = trained_store(spark, source_dir)
     table = spark.read.parquet(store.path("feature_importance"))
-    table.write.mode("overwrite").parquet(f"{layer_root(spark, 'gold')}/dim_ml_feature_importance.parquet")
-    return spark.read.parquet(f"{layer_root(spark, 'gold')}/dim_ml_feature_importance.parquet")
+    table.write.mode("overwrite").parquet(f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet")
+    return spark.read.parquet(f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet")
 
 
 def delay_model_training_query(spark, source_dir):
@@ -400,15 +398,23 @@ def predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every in-flight order and replace the predictions table; returns the written table."""
     gold, store = trained_store(spark, source_dir)
     scored = score_orders(gold, store, in_flight_rows(gold))
-    root = layer_root(spark, "gold")
+    root = layer_root(spark, "gold", source_dir)
     n = write_counted(scored, root, "fato_previsoes_logistica")  # an empty input still replaces the table
     LOG.info("scored %d in-flight orders", n)
     return spark.read.parquet(f"{root}/fato_previsoes_logistica.parquet")
 
 
+def stored_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predictions table this session wrote for ``source_dir``, scoring first if there is none."""
+    try:
+        return spark.read.parquet(f"{layer_root(spark, 'gold', source_dir)}/fato_previsoes_logistica.parquet")
+    except AnalysisException:
+        return predictions(spark, source_dir)
+
+
 def critical_orders_query(spark, source_dir):
     gold = Gold(spark, source_dir)
-    return critical_orders(predictions(spark, source_dir), gold)
+    return critical_orders(stored_predictions(spark, source_dir), gold)
 
 
 def delay_model_backtest_query(spark, source_dir):

@@ -163,31 +163,31 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str,
 # writes it to this session's gold layer and returns the written table.
 
 def dim_calendario(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).dim_calendario, "gold", "dim_calendario")
+    return publish(spark, Gold(spark, source_dir).dim_calendario, "gold", "dim_calendario", source_dir)
 
 
 def dim_clientes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).dim_clientes, "gold", "dim_clientes")
+    return publish(spark, Gold(spark, source_dir).dim_clientes, "gold", "dim_clientes", source_dir)
 
 
 def dim_produtos(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).dim_produtos, "gold", "dim_produtos")
+    return publish(spark, Gold(spark, source_dir).dim_produtos, "gold", "dim_produtos", source_dir)
 
 
 def dim_vendedores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).dim_vendedores, "gold", "dim_vendedores")
+    return publish(spark, Gold(spark, source_dir).dim_vendedores, "gold", "dim_vendedores", source_dir)
 
 
 def fato_vendas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).fato_vendas, "gold", "fato_vendas")
+    return publish(spark, Gold(spark, source_dir).fato_vendas, "gold", "fato_vendas", source_dir)
 
 
 def fato_pagamentos(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).fato_pagamentos, "gold", "fato_pagamentos")
+    return publish(spark, Gold(spark, source_dir).fato_pagamentos, "gold", "fato_pagamentos", source_dir)
 
 
 def fato_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Gold(spark, source_dir).fato_reviews, "gold", "fato_reviews")
+    return publish(spark, Gold(spark, source_dir).fato_reviews, "gold", "fato_reviews", source_dir)
 
 
 # Reference SQL (DuckDB, over the source tables as views).

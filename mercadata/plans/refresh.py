@@ -70,19 +70,19 @@ def refresh_all(spark: SparkSession, source_dir: str, lake_root: str, start_at:
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full reload into this session's lake folder."""
-    return refresh_all(spark, source_dir, layer_root(spark, "lake"))
+    return refresh_all(spark, source_dir, layer_root(spark, "lake", source_dir))
 
 
 def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot to bronze, then rebuild every silver table from the bronze copies."""
-    lake = layer_root(spark, "lake")
+    lake = layer_root(spark, "lake", source_dir)
     snapshot_parquet(spark, source_dir, f"{lake}/bronze")
     return refresh_silver(spark, f"{lake}/bronze", f"{lake}/silver")
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot to bronze, rebuild silver, then rebuild the seven gold tables from silver."""
-    lake = layer_root(spark, "lake")
+    lake = layer_root(spark, "lake", source_dir)
     snapshot_parquet(spark, source_dir, f"{lake}/bronze")
     refresh_silver(spark, f"{lake}/bronze", f"{lake}/silver")
     return refresh_gold(spark, f"{lake}/silver", f"{lake}/gold")

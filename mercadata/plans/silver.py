@@ -159,35 +159,35 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> D
 # to this session's silver layer and returns the written table.
 
 def silver_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).geolocation_ref, "silver", "geolocation_ref")
+    return publish(spark, Silver(spark, source_dir).geolocation_ref, "silver", "geolocation_ref", source_dir)
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).orders, "silver", "orders")
+    return publish(spark, Silver(spark, source_dir).orders, "silver", "orders", source_dir)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).products, "silver", "products")
+    return publish(spark, Silver(spark, source_dir).products, "silver", "products", source_dir)
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).customers, "silver", "customers")
+    return publish(spark, Silver(spark, source_dir).customers, "silver", "customers", source_dir)
 
 
 def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).sellers, "silver", "sellers")
+    return publish(spark, Silver(spark, source_dir).sellers, "silver", "sellers", source_dir)
 
 
 def silver_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).order_items, "silver", "order_items")
+    return publish(spark, Silver(spark, source_dir).order_items, "silver", "order_items", source_dir)
 
 
 def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).order_payments, "silver", "order_payments")
+    return publish(spark, Silver(spark, source_dir).order_payments, "silver", "order_payments", source_dir)
 
 
 def silver_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, Silver(spark, source_dir).order_reviews, "silver", "order_reviews")
+    return publish(spark, Silver(spark, source_dir).order_reviews, "silver", "order_reviews", source_dir)
 
 
 # Reference SQL (DuckDB, over the source tables as views) for each silver table. The CTEs are

@@ -25,7 +25,7 @@ def start_orders_stream(spark: SparkSession, orders_path: str, silver_table: str
 
 def orders_stream_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the stream over the exported orders until caught up; returns the silver orders table."""
-    root = layer_root(spark, "streaming")
+    root = layer_root(spark, "streaming", source_dir)
     out, ck = f"{root}/silver/orders", f"{root}/checkpoints/orders"
     start_orders_stream(spark, table_path(source_dir, "shop_orders"), out, ck).awaitTermination()
     return spark.read.parquet(out)

@@ -33,7 +33,7 @@ def start_reviews_stream(spark: SparkSession, reviews_path: str, fact_table: str
 
 def reviews_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the stream over the exported reviews until caught up; returns the reviews fact."""
-    root = layer_root(spark, "streaming")
+    root = layer_root(spark, "streaming", source_dir)
     out, ck = f"{root}/gold/fato_reviews", f"{root}/checkpoints/reviews"
     start_reviews_stream(spark, table_path(source_dir, "order_reviews"), out, ck).awaitTermination()
     return spark.read.parquet(out)
