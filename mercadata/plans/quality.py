@@ -179,12 +179,13 @@ def warehouse_rows(table: str, df: DataFrame) -> DataFrame:
 
 
 def warehouse_loader(url: str, properties: dict[str, str]):
-    """A ``load`` hook for ``refresh_gold``: refuses a table with rule violations, else reloads it.
+    """A ``load`` hook for ``refresh_gold``: refuses a table with rule violations, else reloads it
+    in one transaction (the warehouse tables must exist with their declared keys and types).
 
     A table whose rows break a key, not-null or width rule is not loaded and fails the job, so
     its previous warehouse content stays.
     """
-    from mercadata.sources.jdbc import reload_table
+    from mercadata.sources.jdbc import reload_atomically
 
     def load(table: str, df: DataFrame) -> None:
         keys = GOLD_KEYS[table]
@@ -194,6 +195,6 @@ def warehouse_loader(url: str, properties: dict[str, str]):
         problems += 0 if widths is None else widths.limit(1).count()
         if problems:
             raise ValueError(f"{table} breaks a warehouse rule; see the quality queries")
-        reload_table(warehouse_rows(table, df), url, table, properties)
+        reload_atomically(df.sparkSession, warehouse_rows(table, df), url, table, properties)
 
     return load
