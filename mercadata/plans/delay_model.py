@@ -187,7 +187,7 @@ def with_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     return train.crossJoin(F.broadcast(counts)).withColumn("weight", F.coalesce(w, F.lit(1.0))).drop("__n", "__pos")
 
 
-NUM_TREES, MAX_DEPTH, MIN_ROWS_PER_NODE = 100, 5, 10
+NUM_TREES, MAX_DEPTH, MIN_ROWS_PER_NODE = 200, 3, 20
 
 
 def forest_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,

@@ -94,3 +94,15 @@ def test_class_weights_balance_classes(spark):
     assert got == [(0, 4 / 6), (0, 4 / 6), (0, 4 / 6), (1, 2.0)]
     only_on_time = spark.createDataFrame([(0,), (0,)], "is_delayed int")
     assert [r["weight"] for r in M.with_class_weights(only_on_time).collect()] == [0.5, 0.5]  # n / (2 * 2), no error
+
+
+def test_same_data_and_seed_give_same_probabilities(spark, sf0001):
+    import tempfile
+
+    gold = Gold(spark, sf0001)
+    runs = []
+    for _ in range(2):
+        store = M.ModelStore(tempfile.mkdtemp(prefix="model-"))
+        M.train_delay_model(gold, store, num_trees=20)
+        runs.append(sorted(map(tuple, spark.read.parquet(store.path("validation.parquet")).collect())))
+    assert runs[0] == runs[1] and len(runs[0]) > 0
