@@ -495,3 +495,59 @@ SELECT sentiment, term, occurrences, position FROM (
          CAST(row_number() OVER (PARTITION BY sentiment ORDER BY count(*) DESC, term) AS INTEGER) AS position
   FROM terms WHERE sentiment IS NOT NULL AND term NOT IN ({_STOP_LIST}) GROUP BY sentiment, term)
 WHERE position <= 20"""
+
+
+def payment_mix(gold: Gold) -> DataFrame:
+    """Positive payments by payment type: payments, orders, value, share of value and mean
+    installments. Repeated installments plans of one order count once per payment row."""
+    pays = gold.fato_pagamentos
+    total = pays.agg(F.sum("payment_value").alias("__total"))
+    agg = pays.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").cast(REVENUE).alias("value"),
+        F.avg(F.col("payment_installments").cast("double")).alias("avg_installments"))
+    out = agg.crossJoin(F.broadcast(total)).withColumn("share", ratio(F.col("value"), F.col("__total")))
+    return out.select("payment_type", "payments", "orders", "value", "share", "avg_installments")
+
+
+def seller_delay_ranking(marts: Marts, min_orders: int = 30, k: int = 20) -> DataFrame:
+    """Sellers with the highest delay rate over their delivered orders, among sellers with at
+    least ``min_orders`` such orders; ties by seller id. An order counts once per seller."""
+    fv = marts.gold.fato_vendas.where(F.col("delivery_days").isNotNull())
+    pairs = fv.select("seller_id", "order_id", "is_delayed", "delivery_days").dropDuplicates(["seller_id", "order_id"])
+    per_seller = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(F.col("is_delayed") == 1).alias("delayed_orders"),
+        F.avg("delivery_days").alias("avg_delivery_days")).where(F.col("delivered_orders") >= min_orders)
+    rated = per_seller.withColumn("delay_rate", ratio(F.col("delayed_orders"), F.col("delivered_orders")))
+    order = [F.desc("delay_rate"), F.asc("seller_id")]
+    top = rated.orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "position", "seller_id", "delivered_orders", "delayed_orders", "delay_rate", "avg_delivery_days")
+
+
+def payment_mix_query(spark, source_dir):
+    return payment_mix(Gold(spark, source_dir))
+
+
+def seller_delay_ranking_query(spark, source_dir):
+    return seller_delay_ranking(_marts(spark, source_dir))
+
+
+PAYMENT_MIX_SQL = f"""{_W}
+SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(payment_value) AS DECIMAL(21,2)) AS value,
+       CAST(sum(payment_value) AS DOUBLE) / (SELECT CAST(sum(payment_value) AS DOUBLE) FROM fato_pagamentos) AS share,
+       avg(CAST(payment_installments AS DOUBLE)) AS avg_installments
+FROM fato_pagamentos GROUP BY payment_type"""
+
+SELLER_DELAY_RANKING_SQL = f"""{_W},
+pairs AS (SELECT DISTINCT seller_id, order_id, is_delayed, delivery_days FROM fato_vendas WHERE delivery_days IS NOT NULL),
+per_seller AS (
+  SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE is_delayed = 1) AS delayed_orders,
+         avg(delivery_days) AS avg_delivery_days,
+         CAST(count(*) FILTER (WHERE is_delayed = 1) AS DOUBLE) / count(*) AS delay_rate
+  FROM pairs GROUP BY seller_id HAVING count(*) >= 30
+)
+SELECT CAST(row_number() OVER (ORDER BY delay_rate DESC, seller_id) AS INTEGER) AS position, seller_id, delivered_orders,
+       delayed_orders, delay_rate, avg_delivery_days
+FROM per_seller ORDER BY delay_rate DESC, seller_id LIMIT 20"""

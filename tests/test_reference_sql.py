@@ -25,7 +25,7 @@ TABLE_JOBS = [
 ANALYTICS = ["gmv_by_month", "average_ticket", "delay_rate", "total_orders", "sla_by_region", "delay_rate_by_month",
              "delay_hotspots", "freight_by_state", "delivery_time_by_city", "category_pareto", "strategic_categories",
              "customer_ltv", "average_rating", "rating_distribution", "rating_by_delay", "delay_rating_correlation",
-             "worst_categories", "review_terms", "executive_kpis"]
+             "worst_categories", "review_terms", "executive_kpis", "payment_mix", "seller_delay_ranking"]
 QUALITY = ["source_key_violations", "source_orphans", "gold_key_violations", "gold_orphans", "gold_required_nulls",
            "warehouse_conformance"]
 MODEL_INPUTS = ["in_flight_features", "delay_training_features", "fit_route_risk", "fit_category_risk",
