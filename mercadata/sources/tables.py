@@ -7,6 +7,7 @@ A layer (bronze, silver, gold, ...) is a folder holding one Parquet dataset per
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,7 +80,7 @@ def write_counted(df: DataFrame, root: str, name: str, skip_empty: bool = False,
     """
     if skip_empty and df.isEmpty():
         return 0
-    obs = Observation(f"rows_{name}")
+    obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")  # unique, so concurrent writes never clash
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, partition_by)
     return int(obs.get["rows"])
 
