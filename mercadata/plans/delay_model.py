@@ -337,11 +337,21 @@ def _store(spark: SparkSession, source_dir: str, kind: str) -> ModelStore:
     return ModelStore(f"{layer_root(spark, 'models', source_dir)}/{kind}")
 
 
+def _importance_path(spark: SparkSession, source_dir: str) -> str:
+    return f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet"
+
+
 def trained_store(spark: SparkSession, source_dir: str) -> tuple[Gold, ModelStore]:
-    """The delay model for the tables under ``source_dir``, trained once per session."""
+    """The delay model for the tables under ``source_dir``, trained once per session.
+
+    Training also replaces the gold table ``dim_ml_feature_importance`` with the new forest's
+    importances.
+    """
     gold, store = Gold(spark, source_dir), _store(spark, source_dir, "delay")
     if not store.is_complete(spark):
         train_delay_model(gold, store)
+        spark.read.parquet(store.path("feature_importance")).coalesce(1).write.mode("overwrite").parquet(
+            _importance_path(spark, source_dir))
     return gold, store
 
 
@@ -383,10 +393,8 @@ def train_delay_model_query(spark, source_dir):
 
 
 def feature_importance_query(spark, source_dir):
-    _, store = trained_store(spark, source_dir)
-    table = spark.read.parquet(store.path("feature_importance"))
-    table.write.mode("overwrite").parquet(f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet")
-    return spark.read.parquet(f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet")
+    trained_store(spark, source_dir)
+    return spark.read.parquet(_importance_path(spark, source_dir))
 
 
 def delay_model_training_query(spark, source_dir):
