@@ -126,6 +126,13 @@ class Gold:
         return build_fato_reviews(self.silver.order_reviews)
 
 
+# Columns each gold file is sorted by, the warehouse's key and index columns.
+GOLD_SORT_KEYS = {
+    "dim_calendario": ["id_data"], "dim_clientes": ["customer_id"], "dim_produtos": ["product_id"],
+    "dim_vendedores": ["seller_id"], "fato_vendas": ["order_id", "order_item_id"],
+    "fato_pagamentos": ["order_id", "payment_sequential"], "fato_reviews": ["order_id", "review_id"],
+}
+
 GOLD_TABLES = ["dim_calendario", "dim_clientes", "dim_produtos", "dim_vendedores", "fato_vendas",
                "fato_pagamentos", "fato_reviews"]
 
@@ -149,7 +156,7 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str,
         "fato_pagamentos": lambda: read("order_payments"),
         "fato_reviews": lambda: build_fato_reviews(read("order_reviews")),
     }
-    write = lambda n, b: (lambda: write_counted(b(), gold_root, n))
+    write = lambda n, b: (lambda: write_counted(b(), gold_root, n, sort_by=GOLD_SORT_KEYS[n]))
     dims = [n for n in builders if n.startswith("dim_")]
     counts = write_all({n: write(n, builders[n]) for n in dims})
     counts += write_all({n: write(n, b) for n, b in builders.items() if n not in dims})

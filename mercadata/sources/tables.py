@@ -58,12 +58,17 @@ class Sources:
         return read_source(self.spark, self.root, "shop_orders")
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> str:
     """Replace a layer table with ``df``; keeps no history. Returns the table's path.
 
-    Optionally partitions the files by columns so later reads can prune whole folders.
+    Optionally partitions the files by columns so later reads can prune whole folders, and sorts
+    each file by ``sort_by`` (within its task, no shuffle) so Parquet row-group statistics let
+    lookups by those columns skip most of the data.
     """
     path = table_path(root, name)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -72,7 +77,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
 
 
 def write_counted(df: DataFrame, root: str, name: str, skip_empty: bool = False,
-                  partition_by: list[str] | None = None) -> int:
+                  partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> int:
     """Write a table and return its row count, counted in the same pass as the write.
 
     With ``skip_empty``, an input that reads as empty is not written and the previous copy stays;
@@ -81,7 +86,7 @@ def write_counted(df: DataFrame, root: str, name: str, skip_empty: bool = False,
     if skip_empty and df.isEmpty():
         return 0
     obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")  # unique, so concurrent writes never clash
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, partition_by)
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, partition_by, sort_by)
     return int(obs.get["rows"])
 
 
