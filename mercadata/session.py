@@ -23,9 +23,14 @@ WORK_DIR_KEY = "mercadata.work.dir"
 RUN_ID_KEY = "mercadata.run.id"
 
 
-def build_session(master: str = "local[*]", app_name: str = "mercadata", **conf: str) -> SparkSession:
-    """Create or reuse a session with the library's settings; extra keyword pairs override them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "mercadata", **conf: str) -> SparkSession:
+    """Create or reuse a session with the library's settings; extra keyword pairs override them.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster's defaults.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()
