@@ -36,3 +36,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def data_dirs() -> list[str]:
+    return [f"{data_root()}/sf0.01", f"{data_root()}/sf0.1", f"{data_root()}/odd"]
