@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercadata.operators.quality import (
-    _union, all_key_violations, key_violations, null_counts, orphans, width_violations,
+    _union, all_key_violations, conform, key_violations, null_counts, orphans, width_violations,
 )
 from mercadata.plans.gold import GOLD_CTES, Gold
 from mercadata.schemas import SOURCE_KEYS
+from mercadata.sources.jdbc import reload_atomically
 from mercadata.sources.tables import Sources
 
 GOLD_KEYS = {
@@ -174,7 +175,6 @@ WAREHOUSE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 def warehouse_rows(table: str, df: DataFrame) -> DataFrame:
     """A gold table projected and cast to its warehouse columns, ready for a JDBC load."""
-    from mercadata.operators.quality import conform
     return conform(df, WAREHOUSE_SCHEMAS[table])
 
 
@@ -185,8 +185,6 @@ def warehouse_loader(url: str, properties: dict[str, str]):
     A table whose rows break a key, not-null or width rule is not loaded and fails the job, so
     its previous warehouse content stays.
     """
-    from mercadata.sources.jdbc import reload_atomically
-
     def load(table: str, df: DataFrame) -> None:
         keys = GOLD_KEYS[table]
         problems = key_violations(table, df, keys).limit(1).count()

@@ -88,8 +88,7 @@ def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_gold(spark, f"{lake}/silver", f"{lake}/gold")
 
 
-# Reference SQL (DuckDB, over the source tables as views): rows written per silver and gold table.
-
+# Reference SQL (DuckDB, over the source tables as views): rows written per table.
 
 _SILVER_COUNTS = [("geolocation_ref", "geo_ref"), ("orders", "s_orders"), ("products", "s_products"),
                   ("customers", "s_customers"), ("sellers", "s_sellers"), ("order_items", "s_items"),
@@ -101,7 +100,7 @@ GOLD_REFRESH_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
     for name in ["dim_calendario", "dim_clientes", "dim_produtos", "dim_vendedores", "fato_vendas",
                  "fato_pagamentos", "fato_reviews"])
 
-_PREDICTED_ORDERS = f"""SELECT 'predictions' AS layer, 'fato_previsoes_logistica' AS table_name, count(DISTINCT o.order_id) AS row_count
+_PREDICTED_ORDERS = """SELECT 'predictions' AS layer, 'fato_previsoes_logistica' AS table_name, count(DISTINCT o.order_id) AS row_count
 FROM s_orders o JOIN s_items i ON o.order_id = i.order_id JOIN dim_produtos p ON i.product_id = p.product_id
 JOIN dim_clientes c ON o.customer_id = c.customer_id JOIN dim_vendedores v ON i.seller_id = v.seller_id
 WHERE o.order_status IN ('shipped', 'processing', 'invoiced')"""

@@ -14,7 +14,7 @@ from mercadata.functions.text import (
     clean_comment, default_category, has_comment, location_label, normalize_text, pad_zip,
 )
 from mercadata.functions.timefn import floor_days, late_flag
-from mercadata.operators.aggregates import impute_positive_median, modal_value
+from mercadata.operators.aggregates import approx_positive_medians, impute_positive_median, modal_value
 from mercadata.plans.common import publish
 from mercadata.plans.sqlfrag import sql_floor_days, sql_normalize, sql_pad_zip, sql_title
 from mercadata.sources.tables import Sources, read_source, write_all, write_counted
@@ -291,5 +291,4 @@ SILVER_REVIEWS_SQL = f"WITH {SILVER_REVIEWS_CTE} SELECT * FROM s_reviews"
 
 def products_median_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate medians of the positive product measures, for catalogues too large for exact."""
-    from mercadata.operators.aggregates import approx_positive_medians
     return approx_positive_medians(read_source(spark, source_dir, "products"), PRODUCT_MEASURES)
