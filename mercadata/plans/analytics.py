@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mercadata.functions.text import ascii_fold
 from mercadata.operators.ranking import running_totals
+from mercadata.operators.skew import hot_keys, salted_join
 from mercadata.plans.gold import GOLD_CTES, Gold
 from mercadata.plans.silver import build_items
 from mercadata.plans.sqlfrag import sql_ascii_fold
@@ -59,7 +60,8 @@ class Marts:
     def items_with_category(self) -> DataFrame:
         """Sales fact items with their product's category; NULL when the product is missing."""
         cats = self.gold.dim_produtos.select("product_id", "product_category_name")
-        return self.gold.fato_vendas.join(cats, "product_id", "left")
+        hot = hot_keys(self.gold.silver.order_items, "product_id")  # hot products, counted on the raw items
+        return salted_join(self.gold.fato_vendas, cats, "product_id", "left", hot=hot)
 
     def with_region(self, df: DataFrame, how: str = "left") -> DataFrame:
         return df.join(self.gold.dim_clientes.select("customer_id", "regiao"), "customer_id", how)

@@ -23,6 +23,7 @@ from mercadata.functions.geo import haversine_km
 from mercadata.functions.timefn import handling_hours, hours_between, weekday
 from mercadata.operators.lookups import DEFAULT_RISK, attach_rate
 from mercadata.operators.ranking import running_totals
+from mercadata.operators.skew import hot_keys, salted_join
 from mercadata.plans.analytics import IN_FLIGHT_STATUSES, REVENUE, ratio
 from mercadata.plans.common import layer_root
 from mercadata.plans.gold import GOLD_CTES, Gold
@@ -51,7 +52,11 @@ def joined_items(orders: DataFrame, gold: Gold) -> DataFrame:
                                      F.col("geolocation_lng").alias("lng_cust"))
     sells = gold.dim_vendedores.select("seller_id", "seller_state", F.col("geolocation_lat").alias("lat_sell"),
                                        F.col("geolocation_lng").alias("lng_sell"))
-    rows = o.join(items, "order_id").join(prods, "product_id").join(custs, "customer_id").join(sells, "seller_id")
+    # A few products and sellers carry a large share of the items: their keys are salted.
+    raw = gold.silver.order_items
+    rows = o.join(items, "order_id")
+    rows = salted_join(rows, prods, "product_id", hot=hot_keys(raw, "product_id"))
+    rows = salted_join(rows.join(custs, "customer_id"), sells, "seller_id", hot=hot_keys(raw, "seller_id"))
     return rows.withColumn("route_key", F.concat(F.col("seller_state"), F.lit("_"), F.col("customer_state")))
 
 

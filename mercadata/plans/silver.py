@@ -14,6 +14,7 @@ from mercadata.functions.text import (
     clean_comment, default_category, has_comment, location_label, normalize_text, pad_zip,
 )
 from mercadata.functions.timefn import floor_days, late_flag
+from mercadata.operators.skew import salted_join
 from mercadata.operators.aggregates import approx_positive_medians, impute_positive_median, modal_value
 from mercadata.plans.common import publish
 from mercadata.plans.sqlfrag import sql_floor_days, sql_normalize, sql_pad_zip, sql_title
@@ -67,7 +68,9 @@ def build_located(entity: DataFrame, geo_ref: DataFrame, prefix: str) -> DataFra
     """
     zip_col, city, state = f"{prefix}_zip_code_prefix", f"{prefix}_city", f"{prefix}_state"
     padded = entity.withColumn(zip_col, pad_zip(zip_col))
-    joined = padded.join(geo_ref.select(*GEO_COLUMNS), F.col(zip_col) == F.col(GEO_ZIP), "left")
+    ref = geo_ref.select(*GEO_COLUMNS).withColumn(zip_col, F.col(GEO_ZIP))
+    # One prefix may hold a large share of all customers: its rows are salted over several tasks.
+    joined = salted_join(padded, ref, zip_col, "left")
     city_final = F.coalesce(F.col("geolocation_city_normalized"), normalize_text(city))
     return (joined.withColumn("city_final", city_final)
             .withColumn("location_full", location_label("city_final", state))
