@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadata.plans.common import layer_root
-from mercadata.schemas import SOURCE_SCHEMAS
+from mercadata.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
+from mercadata.sources.jdbc import hash_bucket_predicates, read_jdbc_table
 from mercadata.sources.tables import read_source, write_all, write_counted
 
 
@@ -49,3 +50,25 @@ def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over the source tables as views): rows copied per table.
 BRONZE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_SCHEMAS)
+
+
+def snapshot_jdbc(spark: SparkSession, url: str, properties: dict[str, str], bronze_root: str,
+                  table_names: dict[str, str] | None = None, partitions: int = 16,
+                  hash_sql: str = "CRC32({c})", load_time: dt.datetime | None = None) -> DataFrame:
+    """Bronze snapshot read from the operational database over JDBC.
+
+    ``table_names`` maps each source table to its name in the database (default: the same).
+    Each table is read in ``partitions`` parallel slices by a database-side hash of its first
+    key column (``hash_sql`` in the database's dialect); geolocation, which has no key, by a
+    hash of its postal prefix.
+    """
+    names = table_names or {}
+
+    def read(name: str) -> DataFrame:
+        column = SOURCE_KEYS.get(name, ["geolocation_zip_code_prefix"])[0]
+        predicates = hash_bucket_predicates(column, partitions, hash_sql)
+        df = read_jdbc_table(spark, url, names.get(name, name), properties, predicates)
+        schema = SOURCE_SCHEMAS[name]
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    return snapshot(spark, read, bronze_root, load_time=load_time)

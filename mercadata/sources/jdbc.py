@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercadata.schemas import SOURCE_SCHEMAS
-
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     predicates: list[str] | None = None, fetch_size: int = 10_000) -> DataFrame:
@@ -21,8 +19,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
         df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
-    if table in SOURCE_SCHEMAS:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[table].fields])
     return df
 
 
