@@ -294,9 +294,7 @@ def score_orders(gold: Gold, store: ModelStore, rows: DataFrame) -> DataFrame:
     feats = build_features(rows, scoring_clock(gold.silver.orders), load_lookup(spark, store.path("route_risk")),
                            load_lookup(spark, store.path("category_risk")))
     per_item = delayed_probability(model, feats.select("order_id", "order_item_id", *config["features"]))
-    per_order = per_item.groupBy("order_id").agg(F.max("probabilidade_atraso").alias("probabilidade_atraso"))
-    return per_order.withColumn("alerta_atraso",
-                                (F.col("probabilidade_atraso") >= F.lit(config["best_threshold"])).cast("int"))
+    return alerts_from_scores(per_item, config["best_threshold"])
 
 
 def alerts_from_scores(per_item: DataFrame, threshold: float) -> DataFrame:
