@@ -337,7 +337,8 @@ def critical_orders(predictions: DataFrame, gold: Gold, k: int = 20) -> DataFram
 # --- query entry points ----------------------------------------------------------------------
 
 def _store(spark: SparkSession, source_dir: str, kind: str) -> ModelStore:
-    return ModelStore(f"{layer_root(spark, 'models', source_dir)}/{kind}")
+    # The lake's model folder, which the daily refresh scores with as well.
+    return ModelStore(f"{layer_root(spark, 'lake', source_dir)}/models/{kind}")
 
 
 def _importance_path(spark: SparkSession, source_dir: str) -> str:
