@@ -233,13 +233,16 @@ class ModelStore:
 
 
 def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None = None,
-                      num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> None:
+                      num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
+                      importance_table: str | None = None) -> None:
     """Fit and save everything scoring needs: model, config, lookups, importance and validation.
 
     ``orders`` restricts the training population (default: all delivered orders). Saved under
     ``store``: ``model`` (Spark ML pipeline), ``config`` (ordered features and threshold),
     ``route_risk`` and ``category_risk`` lookups, ``feature_importance``, ``validation`` (the
     held-out items with their probabilities) and ``summary`` (one row of counts and metrics).
+    ``importance_table``, when given, is replaced by the importances too (the gold table
+    ``dim_ml_feature_importance``).
     """
     spark = gold.spark
     base_orders = orders if orders is not None else gold.silver.orders
@@ -278,6 +281,8 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
     spark.createDataFrame([(f, float(v)) for f, v in zip(FEATURES, importances)],
                           "feature string, importance double").coalesce(1).write.mode("overwrite").parquet(
         store.path("feature_importance"))  # ten rows, kept in config order in one file
+    if importance_table:
+        publish_importance(spark, store, importance_table)
     summary = [(n_train, valid.count(), threshold, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"])]
     spark.createDataFrame(summary, "n_train bigint, n_valid bigint, best_threshold double, accuracy double, "
                                    "precision double, recall double, f1 double").write.mode("overwrite").parquet(store.path("summary"))
@@ -341,21 +346,22 @@ def _store(spark: SparkSession, source_dir: str, kind: str) -> ModelStore:
     return ModelStore(f"{layer_root(spark, 'lake', source_dir)}/models/{kind}")
 
 
+def publish_importance(spark: SparkSession, store: ModelStore, table_path: str) -> None:
+    """Replace the importance table at ``table_path`` with the stored model's importances."""
+    spark.read.parquet(store.path("feature_importance")).coalesce(1).write.mode("overwrite").parquet(table_path)
+
+
 def _importance_path(spark: SparkSession, source_dir: str) -> str:
-    return f"{layer_root(spark, 'gold', source_dir)}/dim_ml_feature_importance.parquet"
+    return f"{layer_root(spark, 'lake', source_dir)}/gold/dim_ml_feature_importance.parquet"
 
 
 def trained_store(spark: SparkSession, source_dir: str) -> tuple[Gold, ModelStore]:
-    """The delay model for the tables under ``source_dir``, trained once per session.
-
-    Training also replaces the gold table ``dim_ml_feature_importance`` with the new forest's
-    importances.
-    """
+    """The delay model for the tables under ``source_dir``, trained once per session (or taken
+    from the lake when the daily refresh trained it). Training also replaces the gold table
+    ``dim_ml_feature_importance``."""
     gold, store = Gold(spark, source_dir), _store(spark, source_dir, "delay")
     if not store.is_complete(spark):
-        train_delay_model(gold, store)
-        spark.read.parquet(store.path("feature_importance")).coalesce(1).write.mode("overwrite").parquet(
-            _importance_path(spark, source_dir))
+        train_delay_model(gold, store, importance_table=_importance_path(spark, source_dir))
     return gold, store
 
 
@@ -397,7 +403,9 @@ def train_delay_model_query(spark, source_dir):
 
 
 def feature_importance_query(spark, source_dir):
-    trained_store(spark, source_dir)
+    """The trained forest's importances; replaces ``dim_ml_feature_importance``."""
+    _, store = trained_store(spark, source_dir)
+    publish_importance(spark, store, _importance_path(spark, source_dir))
     return spark.read.parquet(_importance_path(spark, source_dir))
 
 

@@ -50,7 +50,7 @@ def refresh_all(spark: SparkSession, source_dir: str, lake_root: str, start_at:
     def predict() -> DataFrame:
         gold = StoredGold(spark, gold_root, silver)  # the tables the previous steps wrote
         if not store.is_complete(spark):
-            train_delay_model(gold, store)
+            train_delay_model(gold, store, importance_table=f"{gold_root}/dim_ml_feature_importance.parquet")
         n = write_counted(score_orders(gold, store, in_flight_rows(gold)), gold_root, "fato_previsoes_logistica")
         return spark.createDataFrame([("fato_previsoes_logistica", n)], "table_name string, row_count bigint")
 

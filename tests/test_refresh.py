@@ -64,3 +64,14 @@ def test_stored_gold_answers_like_lazy_gold(spark, sf0001):
     lazy = A.Marts(Gold(spark, sf0001))
     for question in [A.sla_by_region, A.executive_kpis, A.category_pareto, A.rating_by_delay]:
         assert sorted(map(str, question(stored).collect())) == sorted(map(str, question(lazy).collect()))
+
+
+def test_model_queries_after_refresh_trained_the_model(spark, sf0001):
+    from mercadata.plans import delay_model as M
+    from mercadata.plans.refresh import daily_refresh
+
+    counts = {(r[0], r[1]): r[2] for r in daily_refresh(spark, sf0001).collect()}
+    importance = M.feature_importance_query(spark, sf0001).collect()
+    assert len(importance) == 10 and abs(sum(r["importance"] for r in importance) - 1) < 1e-9
+    preds = M.predictions(spark, sf0001)
+    assert preds.count() == counts[("predictions", "fato_previsoes_logistica")]
