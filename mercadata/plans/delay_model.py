@@ -28,7 +28,7 @@ from mercadata.plans.analytics import IN_FLIGHT_STATUSES, REVENUE, ratio
 from mercadata.plans.common import layer_root
 from mercadata.plans.gold import GOLD_CTES, Gold
 from mercadata.sources.lookups import load_lookup, save_lookup
-from mercadata.sources.tables import write_counted, write_table
+from mercadata.sources.tables import read_table, write_counted, write_table
 
 # Model inputs, in the order the model expects them.
 FEATURES = ["price", "freight_value", "product_weight_g", "volume_cm3", "distancia_km", "densidade_prod",
@@ -112,18 +112,21 @@ def _ordered(df: DataFrame, label: bool) -> DataFrame:
     return df.select("order_id", "order_item_id", *FEATURES, *([LABEL] if label else []))
 
 
-def in_flight_features(gold: Gold) -> DataFrame:
-    """Features of every item of every in-flight order, with risks fitted on all delivered items."""
-    delivered = delivered_rows(gold)
+def in_flight_features(gold: Gold, delivered: DataFrame | None = None) -> DataFrame:
+    """Features of every item of every in-flight order, with risks fitted on all delivered items.
+
+    ``delivered`` may pass the joined delivered items when they are already stored.
+    """
+    delivered = delivered if delivered is not None else delivered_rows(gold)
     return _ordered(build_features(in_flight_rows(gold), scoring_clock(gold.silver.orders),
                                    as_lookup(fit_rates(delivered, "route_key"), "route_key"),
                                    as_lookup(fit_rates(delivered, "product_category_name"), "product_category_name")),
                     label=False)
 
 
-def delay_training_features(gold: Gold) -> DataFrame:
+def delay_training_features(gold: Gold, delivered: DataFrame | None = None) -> DataFrame:
     """Labelled features of every item of every delivered order."""
-    delivered = delivered_rows(gold)
+    delivered = delivered if delivered is not None else delivered_rows(gold)
     return _ordered(build_features(delivered, scoring_clock(gold.silver.orders),
                                    as_lookup(fit_rates(delivered, "route_key"), "route_key"),
                                    as_lookup(fit_rates(delivered, "product_category_name"), "product_category_name")),
@@ -366,6 +369,8 @@ def trained_store(spark: SparkSession, source_dir: str) -> tuple[Gold, ModelStor
 
 
 def in_flight_features_query(spark, source_dir):
+    # One plan: the joined delivered items feed both risk fits and, for training, the features;
+    # Spark reuses their shuffles instead of rebuilding the joins.
     return in_flight_features(Gold(spark, source_dir))
 
 
@@ -373,20 +378,22 @@ def delay_training_features_query(spark, source_dir):
     return delay_training_features(Gold(spark, source_dir))
 
 
+def _fit_and_save(spark: SparkSession, source_dir: str, key: str, name: str) -> DataFrame:
+    root = layer_root(spark, "lookups", source_dir)
+    write_table(fit_rates(delivered_rows(Gold(spark, source_dir)), key), root, f"{name}_rates")
+    rates = read_table(spark, root, f"{name}_rates")
+    save_lookup(as_lookup(rates, key), f"{root}/{name}")
+    return rates
+
+
 def fit_route_risk_query(spark, source_dir):
     """Delay rate per route over all delivered items, saved as a route lookup."""
-    rates = fit_rates(delivered_rows(Gold(spark, source_dir)), "route_key")
-    path = f"{layer_root(spark, 'lookups', source_dir)}/route_risk"
-    save_lookup(as_lookup(rates, "route_key"), path)
-    return rates
+    return _fit_and_save(spark, source_dir, "route_key", "route_risk")
 
 
 def fit_category_risk_query(spark, source_dir):
     """Delay rate per product category over all delivered items, saved as a category lookup."""
-    rates = fit_rates(delivered_rows(Gold(spark, source_dir)), "product_category_name")
-    path = f"{layer_root(spark, 'lookups', source_dir)}/category_risk"
-    save_lookup(as_lookup(rates, "product_category_name"), path)
-    return rates
+    return _fit_and_save(spark, source_dir, "product_category_name", "category_risk")
 
 
 def tune_threshold_query(spark, source_dir):
