@@ -106,3 +106,27 @@ def test_same_data_and_seed_give_same_probabilities(spark, sf0001):
         M.train_delay_model(gold, store, num_trees=20)
         runs.append(sorted(map(tuple, spark.read.parquet(store.path("validation.parquet")).collect())))
     assert runs[0] == runs[1] and len(runs[0]) > 0
+
+
+def test_saved_model_scores_like_the_fitted_one(spark):
+    import tempfile
+
+    from pyspark.ml import PipelineModel
+
+    rows = [tuple(float((i * (j + 3)) % 7) for j in range(len(M.FEATURES))) + (i % 3 == 0,) for i in range(120)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in M.FEATURES) + ", late boolean")
+    df = df.withColumn("label", F.col("late").cast("double")).withColumn("weight", F.lit(1.0))
+    fitted = M.forest_pipeline(num_trees=5).fit(df)
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    fitted.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    # The fitted forest is evaluated on the driver, row by row, for these 120 test rows; Spark
+    # cannot ship a freshly fitted forest to tasks once the session has used an Observation,
+    # which is why the library always scores with the stored model.
+    from pyspark.ml.linalg import Vectors
+
+    forest = fitted.stages[-1]
+    want = [float(forest.predictProbability(Vectors.dense(r[:len(M.FEATURES)]))[1]) for r in rows]
+    keyed = df.withColumn("order_id", F.monotonically_increasing_id()).withColumn("order_item_id", F.lit(1))
+    got = [r["probabilidade_atraso"] for r in M.delayed_probability(loaded, keyed).orderBy("order_id").collect()]
+    assert got == want
