@@ -40,7 +40,23 @@ def build_calendar(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
 
     Weekday counts Monday as 0; days 5 and 6 are the weekend. Its size is fixed by the bounds.
     """
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("data"))
+    bounds = spark.range(1).select(F.lit(start).alias("__start"), F.lit(end).alias("__end"))
+    return _calendar_days(bounds)
+
+
+def build_calendar_for(orders: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """The calendar covering every purchase: whole years from the first to the last purchase
+    year, and never less than ``start`` to ``end``. One row per day, so its size is bounded by
+    the years the orders span."""
+    p = F.col("order_purchase_timestamp")
+    bounds = orders.agg(
+        F.least(F.lit(start), F.make_date(F.year(F.min(p)), F.lit(1), F.lit(1))).alias("__start"),
+        F.greatest(F.lit(end), F.make_date(F.year(F.max(p)), F.lit(12), F.lit(31))).alias("__end"))
+    return _calendar_days(bounds)
+
+
+def _calendar_days(bounds: DataFrame) -> DataFrame:
+    days = bounds.select(F.explode(F.sequence("__start", "__end", F.expr("INTERVAL 1 DAY"))).alias("data"))
     d = F.col("data")
     return days.select(
         date_key(d).alias("id_data"), d.alias("data"), F.year(d).alias("ano"), F.month(d).alias("mes"),
@@ -96,7 +112,7 @@ class Gold:
 
     @property
     def dim_calendario(self) -> DataFrame:
-        return build_calendar(self.spark)
+        return build_calendar_for(self.src.orders)
 
     @property
     def dim_clientes(self) -> DataFrame:
@@ -142,13 +158,14 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str,
                  load=None) -> DataFrame:
     """Replace the seven gold tables from the silver tables; one row per table with its rows.
 
-    Dimensions are written before facts. ``load``, when given, is called with each table's name
-    and written DataFrame in that order (for instance a warehouse loader) and must raise on
-    failure, which fails the run.
+    The calendar spans at least ``calendar`` and every purchase year. Dimensions are written
+    before facts. ``load``, when given, is called with each table's name and written DataFrame
+    in that order (for instance a warehouse loader) and must raise on failure, which fails the
+    run.
     """
     read = lambda name: spark.read.parquet(f"{silver_root}/{name}.parquet")
     builders = {
-        "dim_calendario": lambda: build_calendar(spark, *calendar),
+        "dim_calendario": lambda: build_calendar_for(read("orders"), *calendar),
         "dim_clientes": lambda: build_dim_clientes(read("customers")),
         "dim_produtos": lambda: dedupe_by_key(read("products").select(*DIM_PRODUTOS_COLUMNS), ["product_id"]),
         "dim_vendedores": lambda: build_dim_vendedores(read("sellers")),
@@ -224,7 +241,10 @@ dim_calendario AS (
          CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, CAST(day(d) AS INTEGER) AS dia,
          CAST(quarter(d) AS INTEGER) AS trimestre, CAST(isodow(d) - 1 AS INTEGER) AS dia_semana,
          dayname(d) AS nome_dia, CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_fim_de_semana
-  FROM (SELECT unnest(generate_series(DATE '2016-01-01', DATE '2020-12-31', INTERVAL 1 DAY)) AS d)
+  FROM (SELECT unnest(generate_series(
+          least(DATE '2016-01-01', make_date(CAST(year(min(order_purchase_timestamp)) AS BIGINT), 1, 1)),
+          greatest(DATE '2020-12-31', make_date(CAST(year(max(order_purchase_timestamp)) AS BIGINT), 12, 31)),
+          INTERVAL 1 DAY)) AS d FROM shop_orders)
 ),
 fato_vendas AS (
   SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, o.customer_id,

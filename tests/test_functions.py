@@ -133,3 +133,16 @@ def test_attach_rate(spark):
     df = spark.createDataFrame([(1, "SP_RJ"), (2, "XX_YY"), (3, None), (4, ""), (5, "SP_SP")], "i int, k string")
     got = dict(attach_rate(df, F.col("k"), lookup, "r").select("i", "r").collect())
     assert got == {1: 0.0, 2: 0.07, 3: 0.07, 4: 0.5, 5: 0.2}
+
+
+def test_calendar_covers_every_purchase_year(spark):
+    from mercadata.plans.gold import build_calendar_for
+
+    orders = spark.createDataFrame([(dt.datetime(2015, 6, 1, 12),), (dt.datetime(2021, 2, 3),), (None,)],
+                                   "order_purchase_timestamp timestamp_ntz")
+    cal = build_calendar_for(orders)
+    first, last, n = cal.agg(F.min("data"), F.max("data"), F.count("*")).first()
+    assert (first, last) == (dt.date(2015, 1, 1), dt.date(2021, 12, 31)) and n == (last - first).days + 1
+    no_orders = spark.createDataFrame([], "order_purchase_timestamp timestamp_ntz")
+    first, last = build_calendar_for(no_orders).agg(F.min("data"), F.max("data")).first()
+    assert (first, last) == (dt.date(2016, 1, 1), dt.date(2020, 12, 31))
