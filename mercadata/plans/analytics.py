@@ -45,10 +45,14 @@ class Marts:
 
     @property
     def delivered_orders(self) -> DataFrame:
-        """One row per delivered order of the sales fact, with its order measures."""
+        """One row per delivered order of the sales fact, with its order measures.
+
+        Every selected column comes from the order's single row, so its items repeat them
+        exactly and a plain distinct (a hash aggregate on the columns) gives one row per order.
+        """
         fv = self.gold.fato_vendas.where(F.col("delivery_days").isNotNull())
         return fv.select("order_id", "customer_id", "horario_venda", "delivery_days", "delay_diff_days",
-                         "is_delayed").dropDuplicates(["order_id"])
+                         "is_delayed").distinct()
 
     @property
     def order_scores(self) -> DataFrame:
