@@ -23,9 +23,15 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
 
 
 def hash_bucket_predicates(column: str, buckets: int, hash_sql: str = "CRC32({c})") -> list[str]:
-    """Predicates splitting a table into ``buckets`` by a database-side hash of ``column``."""
+    """Predicates splitting a table into ``buckets`` by a database-side hash of ``column``.
+
+    Together they select every row exactly once: rows whose ``column`` is NULL have no hash and
+    go to the first bucket.
+    """
     h = hash_sql.format(c=column)
-    return [f"MOD({h}, {buckets}) = {i}" for i in range(buckets)]
+    preds = [f"MOD({h}, {buckets}) = {i}" for i in range(buckets)]
+    preds[0] = f"({preds[0]} OR {column} IS NULL)"
+    return preds
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:

@@ -43,3 +43,15 @@ def test_warehouse_projection(spark, sf0001):
     rows = warehouse_rows("fato_reviews", reviews)
     assert rows.columns == [c for c, _ in WAREHOUSE_SCHEMAS["fato_reviews"]]
     assert "has_comment" not in rows.columns and rows.count() == reviews.count()
+
+
+def test_hash_bucket_predicates_cover_every_row(spark):
+    from mercadata.sources.jdbc import hash_bucket_predicates
+
+    # The predicates are evaluated by Spark SQL here, with its own crc32 standing in for the
+    # database's hash function.
+    df = spark.createDataFrame([(v,) for v in ["a", "b", None, "c", "d", None]], "k string")
+    df.createOrReplaceTempView("bucket_rows")
+    preds = hash_bucket_predicates("k", 3, "crc32({c})")
+    counts = [spark.sql(f"SELECT count(*) FROM bucket_rows WHERE {p}").first()[0] for p in preds]
+    assert sum(counts) == 6
