@@ -311,23 +311,42 @@ def alerts_from_scores(per_item: DataFrame, threshold: float) -> DataFrame:
     return per_order.withColumn("alerta_atraso", (F.col("probabilidade_atraso") >= F.lit(threshold)).cast("int"))
 
 
-def backtest(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
-    """Train on delivered orders bought before ``cutoff``; score later delivered orders by month."""
+def backtest_scores(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """Delivered orders bought from ``cutoff`` on, scored by a model trained on earlier ones:
+    one row per order with its alert, label, purchase time and customer."""
     orders = gold.silver.orders
     purchase = F.col("order_purchase_timestamp")
     if not store.is_complete(gold.spark):
         train_delay_model(gold, store, orders.where(purchase < F.lit(cutoff)))
     later = orders.where((purchase >= F.lit(cutoff)) & F.col("order_delivered_customer_date").isNotNull())
     scored = score_orders(gold, store, joined_items(later, gold))
-    labelled = scored.join(later.select("order_id", LABEL, "order_purchase_timestamp"), "order_id")
+    return scored.join(later.select("order_id", "customer_id", LABEL, "order_purchase_timestamp"), "order_id")
+
+
+def _alert_quality(labelled: DataFrame, *groups) -> DataFrame:
     alert, late = F.col("alerta_atraso") == 1, F.col(LABEL) == 1
-    agg = labelled.groupBy(F.year("order_purchase_timestamp").alias("ano"), F.month("order_purchase_timestamp").alias("mes")).agg(
+    agg = labelled.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("delayed"), F.count_if(alert).alias("alerts"),
         F.count_if(alert & late).alias("true_alerts"))
     return agg.withColumns({"precision": ratio(F.col("true_alerts"), F.col("alerts")),
                             "recall": ratio(F.col("true_alerts"), F.col("delayed"))})
 
 
+def backtest(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """Train on delivered orders bought before ``cutoff``; score later delivered orders by month."""
+    p = F.col("order_purchase_timestamp")
+    return _alert_quality(backtest_scores(gold, store, cutoff), F.year(p).alias("ano"), F.month(p).alias("mes"))
+
+
+def backtest_by_region(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """The backtest per month and customer region (NULL for a missing customer), to see where
+    the alerts help logistics most."""
+    p = F.col("order_purchase_timestamp")
+    regions = gold.dim_clientes.select("customer_id", "regiao")
+    labelled = backtest_scores(gold, store, cutoff).join(regions, "customer_id", "left")
+    return _alert_quality(labelled, F.year(p).alias("ano"), F.month(p).alias("mes"), "regiao")
+
+
 def critical_orders(predictions: DataFrame, gold: Gold, k: int = 20) -> DataFrame:
     """The ``k`` alerted orders with the highest probability, with value and destination."""
     order = [F.desc("probabilidade_atraso"), F.asc("order_id")]
@@ -448,6 +467,10 @@ def delay_model_backtest_query(spark, source_dir):
     return backtest(Gold(spark, source_dir), _store(spark, source_dir, "backtest"))
 
 
+def delay_model_backtest_by_region_query(spark, source_dir):
+    return backtest_by_region(Gold(spark, source_dir), _store(spark, source_dir, "backtest"))
+
+
 # --- reference SQL (DuckDB, over the source tables as views) ----------------------------------
 
 _JOINED = f"""{GOLD_CTES},

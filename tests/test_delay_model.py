@@ -130,3 +130,14 @@ def test_saved_model_scores_like_the_fitted_one(spark):
     keyed = df.withColumn("order_id", F.monotonically_increasing_id()).withColumn("order_item_id", F.lit(1))
     got = [r["probabilidade_atraso"] for r in M.delayed_probability(loaded, keyed).orderBy("order_id").collect()]
     assert got == want
+
+
+def test_backtest_by_region_adds_up_to_backtest(spark, sf001):
+    monthly = {(r["ano"], r["mes"]): (r["orders"], r["delayed"], r["alerts"], r["true_alerts"])
+               for r in M.delay_model_backtest_query(spark, sf001).collect()}
+    summed = {}
+    for r in M.delay_model_backtest_by_region_query(spark, sf001).collect():
+        acc = summed.setdefault((r["ano"], r["mes"]), [0, 0, 0, 0])
+        for i, c in enumerate(["orders", "delayed", "alerts", "true_alerts"]):
+            acc[i] += r[c]
+    assert {k: tuple(v) for k, v in summed.items()} == monthly
