@@ -51,12 +51,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def narrow(a: np.ndarray) -> tuple[int, np.ndarray]:
-    """Integers as an offset and the smallest unsigned type that holds the rest."""
+    """Integers as an offset and the smallest unsigned type that holds the rest; rows of bytes as they are."""
+    if a.ndim > 1:
+        return 0, a
     low = int(a.min()) if len(a) else 0
     rest = a - a.dtype.type(low)
     return low, rest.astype(np.min_scalar_type(int(rest.max()) if len(a) else 0))
 
 
+def widen(name: str, low: int, rest: np.ndarray) -> np.ndarray:
+    return rest if rest.ndim > 1 else rest.astype(np.uint64 if name == "hash" else np.int64) + low
+
+
 def ids_of(table: pa.Table, column: str = "doc_id") -> np.ndarray:
     """Ids as integers; a missing id counts as the largest."""
     return table[column].fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -74,27 +80,27 @@ class Corpus:
             F.pmod(F.xxhash64(id_col), F.lit(count)).alias("block"),
             F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
         self.answers: DataFrame | None = None
-        self.rounds = 0
+        self.kinds: list[type] = []
 
     def each(self, step: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """``step(texts of a block, answers of each round)`` for every block."""
         if self.answers is None:
             return self.blocks.groupBy("block").applyInArrow(lambda texts: step(texts, []), schema)
-        rounds = self.rounds
+        kinds = self.kinds.copy()
 
         def both(texts: pa.Table, answers: pa.Table) -> pa.Table:
             rows = sorted(zip(*(answers[c].to_pylist() for c in ("round", "bucket", "answer")), strict=True))
-            got = [b"".join(a for r, _, a in rows if r == k) for k in range(rounds)]
-            return step(texts, [np.frombuffer(x, np.uint8) for x in got])
+            got = [b"".join(a for r, _, a in rows if r == k) for k in range(len(kinds))]
+            return step(texts, [np.frombuffer(x, kind) for x, kind in zip(got, kinds, strict=True)])
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(both, schema)
 
     def ask(self, records: Callable[[pa.Table, list[np.ndarray]], Records],
-            decide: Callable[[Records], np.ndarray]) -> None:
+            decide: Callable[[Records], np.ndarray], kind: type = np.uint8) -> None:
         """One round: ``records`` gives a block's arrays, ascending and unique by their ``hash``
         (or by it and further arrays); ``decide`` gets the records of many blocks with equal
-        hashes together and returns a number from 0 to 255 for each."""
-        shift, this = np.uint64(64 - self.bits), self.rounds
+        hashes together and returns a number of type ``kind`` for each."""
+        shift, this = np.uint64(64 - self.bits), len(self.kinds)
 
         def send(texts: pa.Table, got: list[np.ndarray]) -> pa.Table:
             own = records(texts, got)
@@ -109,9 +115,8 @@ class Corpus:
         def settle(rows: pa.Table) -> pa.Table:
             parts = [pickle.loads(x) for x in rows["data"].to_pylist()]
             sizes = [len(p["hash"][1]) for p in parts]
-            whole = {k: np.concatenate([v.astype(np.uint64 if k == "hash" else np.int64) + low for low, v in (p[k] for p in parts)])
-                     for k in parts[0]}
-            out = decide(whole).astype(np.uint8)
+            whole = {k: np.concatenate([widen(k, *p[k]) for p in parts]) for k in parts[0]}
+            out = decide(whole).astype(kind)
             ends = np.cumsum(sizes)
             return pa.table({"block": rows["block"], "round": pa.array([this] * len(parts), pa.int32()),
                              "bucket": rows["bucket"],
@@ -120,7 +125,7 @@ class Corpus:
         sent = self.each(send, "bucket long, block long, data binary")
         new = stored(sent.groupBy("bucket").applyInArrow(settle, ANSWER), "answers")
         self.answers = new if self.answers is None else self.answers.unionByName(new)
-        self.rounds += 1
+        self.kinds.append(kind)
 
 
 def group_starts(*keys: np.ndarray) -> np.ndarray:

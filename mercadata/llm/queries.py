@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercadata.llm.jaccard_tree import jaccard_classes
+from mercadata.llm.suffix_dedup import remove_repeated_strings
 from mercadata.llm.window_dedup import remove_repeated_windows
 from mercadata.sources.tables import read_table
 
@@ -11,3 +13,13 @@ from mercadata.sources.tables import read_table
 def repeated_window_removal(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document without 13-word windows that an earlier one has."""
     return remove_repeated_windows(read_table(spark, root, "documents")).drop("kept_text")
+
+
+def similarity_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard_classes(read_table(spark, root, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without 50-byte strings that an earlier one has."""
+    return remove_repeated_strings(read_table(spark, root, "documents")).drop("kept_text")
