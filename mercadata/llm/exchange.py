@@ -19,7 +19,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercadata.session import run_dir
@@ -69,16 +69,17 @@ def ids_of(table: pa.Table, column: str = "doc_id") -> np.ndarray:
 
 
 class Corpus:
-    """Texts in blocks, and the rounds asked about them."""
+    """Texts in blocks, with any further columns, and the rounds asked about them."""
 
     def __init__(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 block_bytes: int = BLOCK_BYTES):
+                 block_bytes: int = BLOCK_BYTES, **more: Column):
         size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
         count = max(1, -(-size // block_bytes))
         self.bits = max(1, int(count - 1).bit_length())
         self.blocks = docs.select(
             F.pmod(F.xxhash64(id_col), F.lit(count)).alias("block"),
-            F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+            F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+            *[c.alias(name) for name, c in more.items()])
         self.answers: DataFrame | None = None
         self.kinds: list[type] = []
 

@@ -7,6 +7,7 @@ Hashes are polynomials over random byte values modulo 2**64, taken from prefix s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,15 @@ def buffer_of(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts with about ``size`` bytes of text, so arrays over bytes stay small."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(total // size, prepend=0))
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def lower_ascii(buf: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return buf + ((buf - np.uint8(65)) < 26).astype(np.uint8) * np.uint8(32)
