@@ -10,6 +10,7 @@ count, and the lattice deals out what was given up to all words, seen or not.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +28,23 @@ RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
           "base_score double, score double")
 
 
-class Pieces(NamedTuple):
-    """A byte trie over first pieces (from node 0) and further pieces (from node 1)."""
+class Trie(NamedTuple):
+    """First pieces from node 0 and further pieces from node 1, by their bytes."""
 
     step: np.ndarray  # next node by node * 256 + byte, or -1
     piece: np.ndarray  # piece that ends at the node, or -1
-    first: np.ndarray  # whether a piece starts a word; the last one is the stop
+
+
+class Pieces(NamedTuple):
+    """A vocabulary: each piece's bytes, whether it starts a word, and a starting weight; then the stop."""
+
+    texts: tuple[bytes, ...]
+    first: np.ndarray
     weight: np.ndarray
 
 
 def vocabulary(scored: list[tuple[str, float]]) -> Pieces:
-    """The trie of a vocabulary, with starting weights that fall with a piece's place by score.
+    """A vocabulary with starting weights that fall with a piece's place by score.
 
     Every single byte is added as both kinds of piece, so any text has a cut.
     """
@@ -47,9 +54,15 @@ def vocabulary(scored: list[tuple[str, float]]) -> Pieces:
     for b in range(256):
         for start in (True, False):
             known.setdefault((start, bytes([b])), 1 / (100 + len(ranked)))
+    return Pieces(tuple(t for _, t in known), np.array([s for s, _ in known] + [False]), np.array([*known.values(), 0.1]))
+
+
+@lru_cache(maxsize=1)
+def trie_of(texts: tuple[bytes, ...], first: bytes) -> Trie:
+    """The vocabulary's trie. It is far larger than the vocabulary, so each Python worker builds its own once."""
     rows, ends = [{}, {}], [-1, -1]
-    for k, (start, text) in enumerate(known):
-        node = 0 if start else 1
+    for k, text in enumerate(texts):
+        node = 0 if first[k] else 1
         for b in text:
             if b not in rows[node]:
                 rows[node][b] = len(rows)
@@ -57,12 +70,11 @@ def vocabulary(scored: list[tuple[str, float]]) -> Pieces:
                 ends.append(-1)
             node = rows[node][b]
         ends[node] = k
-    step = np.full(len(rows) * 256, -1, np.int32)
+    step = np.full((len(rows), 256), -1, np.int32)
     for node, row in enumerate(rows):
-        for b, to in row.items():
-            step[node * 256 + b] = to
-    return Pieces(step, np.array(ends, np.int32), np.array([s for s, _ in known] + [False]),
-                  np.array([*known.values(), 0.1]))
+        if row:
+            step[node, list(row)] = list(row.values())
+    return Trie(step.ravel(), np.array(ends, np.int32))
 
 
 def log_shares(first: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -74,7 +86,7 @@ class Words:
     """Distinct words as rows of bytes, longest first, and their sums over all cuts."""
 
     def __init__(self, pieces: Pieces, log: np.ndarray, buf: np.ndarray, start: np.ndarray, size: np.ndarray):
-        self.pieces, self.log, self.buf, self.n_words = pieces, log, buf, len(size)
+        self.trie, self.log, self.buf, self.n_words = trie_of(pieces.texts, pieces.first.tobytes()), log, buf, len(size)
         parts = -(-size // LONGEST)
         word = np.repeat(np.arange(len(size)), parts)
         part = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -93,10 +105,10 @@ class Words:
         node = self.root[table][row] if i == 0 else np.ones(len(row), np.int64)
         at, j = self.start[table], i
         while len(row):
-            node = self.pieces.step[node * 256 + self.buf[at[row] + j]]
+            node = self.trie.step[node * 256 + self.buf[at[row] + j]]
             live = node >= 0
             row, node, j = row[live], node[live].astype(np.int64), j + 1
-            piece = self.pieces.piece[node]
+            piece = self.trie.piece[node]
             hit = piece >= 0
             yield row[hit], j, piece[hit]
             live = length[row] > j
