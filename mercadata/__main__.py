@@ -1,9 +1,10 @@
 """Command line: the daily reload, and dashboard reports over the stored star schema.
 
     python -m mercadata refresh --source /data/export --lake /lake [--start-at silver]
+    python -m mercadata train --lake /lake
     python -m mercadata report sla_by_region --lake /lake --out /reports/sla_by_region
 
-A scheduler runs ``refresh`` daily; ``report`` writes one question's answer as Parquet.
+A scheduler runs ``refresh`` daily, which scores with the saved delay model; ``train`` replaces it. ``report`` writes one question's answer as Parquet.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import argparse
 import sys
 
 from mercadata.plans import analytics
+from mercadata.plans.delay_model import ModelStore, critical_orders, train_delay_model
 from mercadata.plans.gold import StoredGold
 from mercadata.plans.refresh import STEPS, refresh_all
 from mercadata.session import build_session
@@ -41,6 +43,9 @@ REPORTS = {
     "seller_delay_ranking": analytics.seller_delay_ranking,
 }
 
+# Also a report, but over the predictions of the last refresh.
+STORED_PREDICTIONS = "critical_orders"
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mercadata")
@@ -51,8 +56,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--start-at", choices=STEPS, default="bronze")
     refresh.add_argument("--retries", type=int, default=2)
     refresh.add_argument("--retry-delay", type=float, default=60.0, help="seconds between attempts")
+    train = sub.add_parser("train", help="fit the delay model on the stored tables and replace the saved one")
+    train.add_argument("--lake", required=True)
     report = sub.add_parser("report", help="answer one dashboard question over the stored gold tables")
-    report.add_argument("name", choices=sorted(REPORTS))
+    report.add_argument("name", choices=sorted([*REPORTS, STORED_PREDICTIONS]))
     report.add_argument("--lake", required=True)
     report.add_argument("--out", required=True, help="folder to write the answer to, as Parquet")
     args = parser.parse_args(argv)
@@ -60,10 +67,18 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=None)
     if args.command == "refresh":
         refresh_all(spark, args.source, args.lake.rstrip("/"), args.start_at, args.retries, args.retry_delay).show(100, False)
+    elif args.command == "train":
+        lake = args.lake.rstrip("/")
+        train_delay_model(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"), ModelStore(f"{lake}/models/delay"),
+                          importance_table=f"{lake}/gold/dim_ml_feature_importance.parquet")
     else:
         lake = args.lake.rstrip("/")
         marts = analytics.Marts(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"))
-        REPORTS[args.name](marts).write.mode("overwrite").parquet(args.out)
+        if args.name == STORED_PREDICTIONS:
+            answer = critical_orders(spark.read.parquet(f"{lake}/gold/fato_previsoes_logistica.parquet"), marts.gold)
+        else:
+            answer = REPORTS[args.name](marts)
+        answer.write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK_KEY = "mercadata.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+NULL_SALTS = 10_007
 
 
 def rows_per_task(df: DataFrame) -> int:
@@ -44,6 +45,8 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
     salted_big = big.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(
         "__salt", F.when(F.col("__buckets").isNotNull(),
                          F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("__buckets").cast("long")))
+        # A NULL key matches nothing, so its rows may go anywhere.
+        .when(F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(NULL_SALTS)))
         .otherwise(F.lit(0).cast("long")))
     buckets = F.sequence(F.lit(0).cast("long"), (F.col("__buckets") - 1).cast("long"))
     repeated = other.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(

@@ -73,7 +73,7 @@ class Marts:
 
 def gmv_by_month(gold: Gold) -> DataFrame:
     """Revenue per purchase year and month, plus year totals (mes NULL) and a grand total."""
-    cal = F.broadcast(gold.dim_calendario.select("id_data", "ano", "mes"))  # one row per day
+    cal = gold.dim_calendario.select("id_data", "ano", "mes")
     fv = gold.fato_vendas.join(cal, F.col("fk_data_venda") == F.col("id_data"))
     return fv.rollup("ano", "mes").agg(F.sum("total_value").cast(REVENUE).alias("revenue"))
 
@@ -124,8 +124,11 @@ def delay_hotspots(marts: Marts) -> DataFrame:
 def freight_by_state(gold: Gold) -> DataFrame:
     """Mean freight per item by the customer's raw state; NULL state for a missing customer."""
     states = gold.dim_clientes.select("customer_id", "customer_state")
-    return gold.fato_vendas.join(states, "customer_id", "left").groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("items"), F.avg(F.col("freight_value").cast("double")).alias("avg_freight"))
+    # Summed by customer before the join, so the items of missing customers meet it as one row.
+    per_customer = gold.fato_vendas.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("items"), F.count("freight_value").alias("priced"), F.sum("freight_value").alias("freight"))
+    return per_customer.join(states, "customer_id", "left").groupBy("customer_state").agg(
+        F.sum("items").alias("items"), (F.sum("freight").cast("double") / F.sum("priced")).alias("avg_freight"))
 
 
 def delivery_time_by_city(marts: Marts) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercadata.plans.common import layer_root
 from mercadata.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from mercadata.sources.jdbc import hash_bucket_predicates, read_jdbc_table
-from mercadata.sources.tables import read_source, write_all, write_counted
+from mercadata.sources.tables import read_exact, write_all, write_counted
 
 
 def stamp(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def snapshot(spark: SparkSession, read: Callable[[str], DataFrame], bronze_root:
 def snapshot_parquet(spark: SparkSession, source_dir: str, bronze_root: str,
                      load_time: dt.datetime | None = None) -> DataFrame:
     """Bronze snapshot of source tables exported as Parquet under ``source_dir``."""
-    return snapshot(spark, lambda name: read_source(spark, source_dir, name), bronze_root, load_time=load_time)
+    return snapshot(spark, lambda name: read_exact(spark, source_dir, name), bronze_root, load_time=load_time)
 
 
 def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

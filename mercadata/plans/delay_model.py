@@ -195,6 +195,7 @@ def with_class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     return train.crossJoin(F.broadcast(counts)).withColumn("weight", F.coalesce(w, F.lit(1.0))).drop("__n", "__pos")
 
 
+TRAIN_ROWS_PER_PART = 500_000
 NUM_TREES, MAX_DEPTH, MIN_ROWS_PER_NODE = 200, 3, 20
 
 
@@ -265,9 +266,12 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
     clock = scoring_clock(gold.silver.orders)
     train = with_class_weights(build_features(train_rows, clock, route, category)).withColumn(
         "label", F.col(LABEL).cast("double"))
-    train = train.persist()
+    # The forest draws its samples by partition and row. Fixing both by the data alone makes the
+    # model the same whatever the session's parallelism and the order of the input.
+    n_train = train_rows.count()
+    train = train.repartition(max(8, -(-n_train // TRAIN_ROWS_PER_PART)), "order_id").sortWithinPartitions(
+        "order_id", "order_item_id", *FEATURES).persist()
     model = forest_pipeline(num_trees, max_depth, seed).fit(train)
-    n_train = train.count()
     train.unpersist()
     model.write().overwrite().save(store.path("model"))
     # Score with the stored model: what later scoring runs will load, without the fit's summary.
@@ -316,8 +320,7 @@ def backtest_scores(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST_CU
     one row per order with its alert, label, purchase time and customer."""
     orders = gold.silver.orders
     purchase = F.col("order_purchase_timestamp")
-    if not store.is_complete(gold.spark):
-        train_delay_model(gold, store, orders.where(purchase < F.lit(cutoff)))
+    train_delay_model(gold, store, orders.where(purchase < F.lit(cutoff)))
     later = orders.where((purchase >= F.lit(cutoff)) & F.col("order_delivered_customer_date").isNotNull())
     scored = score_orders(gold, store, joined_items(later, gold))
     return scored.join(later.select("order_id", "customer_id", LABEL, "order_purchase_timestamp"), "order_id")
@@ -377,12 +380,12 @@ def _importance_path(spark: SparkSession, source_dir: str) -> str:
     return f"{layer_root(spark, 'lake', source_dir)}/gold/dim_ml_feature_importance.parquet"
 
 
-def trained_store(spark: SparkSession, source_dir: str) -> tuple[Gold, ModelStore]:
-    """The delay model for the tables under ``source_dir``, trained once per session (or taken
-    from the lake when the daily refresh trained it). Training also replaces the gold table
+def trained_store(spark: SparkSession, source_dir: str, train: bool = False) -> tuple[Gold, ModelStore]:
+    """The delay model for the tables under ``source_dir``: the last saved one, or a new one if there
+    is none or ``train`` asks for it. Training also replaces the gold table
     ``dim_ml_feature_importance``."""
     gold, store = Gold(spark, source_dir), _store(spark, source_dir, "delay")
-    if not store.is_complete(spark):
+    if train or not store.is_complete(spark):
         train_delay_model(gold, store, importance_table=_importance_path(spark, source_dir))
     return gold, store
 
@@ -424,7 +427,7 @@ def classification_metrics_query(spark, source_dir):
 
 
 def train_delay_model_query(spark, source_dir):
-    _, store = trained_store(spark, source_dir)
+    _, store = trained_store(spark, source_dir, train=True)
     return spark.read.parquet(store.path("validation.parquet"))
 
 
@@ -436,7 +439,7 @@ def feature_importance_query(spark, source_dir):
 
 
 def delay_model_training_query(spark, source_dir):
-    _, store = trained_store(spark, source_dir)
+    _, store = trained_store(spark, source_dir, train=True)
     return spark.read.parquet(store.path("summary"))
 
 
@@ -450,17 +453,8 @@ def predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/fato_previsoes_logistica.parquet")
 
 
-def stored_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The predictions table this session wrote for ``source_dir``, scoring first if there is none."""
-    try:
-        return spark.read.parquet(f"{layer_root(spark, 'gold', source_dir)}/fato_previsoes_logistica.parquet")
-    except AnalysisException:
-        return predictions(spark, source_dir)
-
-
 def critical_orders_query(spark, source_dir):
-    gold = Gold(spark, source_dir)
-    return critical_orders(stored_predictions(spark, source_dir), gold)
+    return critical_orders(predictions(spark, source_dir), Gold(spark, source_dir))
 
 
 def delay_model_backtest_query(spark, source_dir):

@@ -7,6 +7,8 @@ customers and sellers are enriched from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from mercadata.operators.skew import salted_join
 from mercadata.operators.aggregates import approx_positive_medians, impute_positive_median, modal_value
 from mercadata.plans.common import publish
 from mercadata.plans.sqlfrag import sql_floor_days, sql_normalize, sql_pad_zip, sql_title
-from mercadata.sources.tables import Sources, read_source, write_all, write_counted
+from mercadata.sources.tables import Sources, read_bronze, read_source, write_all, write_counted
 
 GEO_ZIP = "geolocation_zip_code_prefix"
 GEO_COLUMNS = [GEO_ZIP, "geolocation_city", "geolocation_state", "geolocation_lat", "geolocation_lng",
@@ -96,8 +98,8 @@ def build_reviews(reviews: DataFrame) -> DataFrame:
 class Silver:
     """The silver tables derived lazily from a folder of source (or bronze) tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.src = Sources(spark, root)
+    def __init__(self, spark: SparkSession, root: str, read: Callable[..., DataFrame] = read_source):
+        self.src = Sources(spark, root, read)
 
     @property
     def geolocation_ref(self) -> DataFrame:
@@ -142,14 +144,14 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> D
     The geolocation reference is written first and read back, so customers and sellers join
     the stored reference instead of recomputing it. A failed write raises and fails the run.
     """
-    silver = Silver(spark, bronze_root)
+    silver = Silver(spark, bronze_root, read_bronze)
     counts = [("geolocation_ref", write_counted(silver.geolocation_ref, silver_root, "geolocation_ref"))]
     geo_ref = spark.read.parquet(f"{silver_root}/geolocation_ref.parquet")
     builders = {
         "orders": lambda: silver.orders,
         "products": lambda: silver.products,
-        "customers": lambda: build_located(read_source(spark, bronze_root, "customers"), geo_ref, "customer"),
-        "sellers": lambda: build_located(read_source(spark, bronze_root, "sellers"), geo_ref, "seller"),
+        "customers": lambda: build_located(read_bronze(spark, bronze_root, "customers"), geo_ref, "customer"),
+        "sellers": lambda: build_located(read_bronze(spark, bronze_root, "sellers"), geo_ref, "seller"),
         "order_items": lambda: silver.order_items,
         "order_payments": lambda: silver.order_payments,
         "order_reviews": lambda: silver.order_reviews,

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,27 +36,48 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
+def read_exact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a source table with its declared schema and unchanged values.
+
+    A declared column that the files lack is an error: with a given schema alone, Spark would
+    read it as NULL and a changed export would go unnoticed.
+    """
+    schema = SOURCE_SCHEMAS[name]
+    missing = set(schema.fieldNames()) - set(read_table(spark, root, name).columns)
+    if missing:
+        raise ValueError(f"{table_path(root, name)} has no column {', '.join(sorted(missing))}")
+    return read_table(spark, root, name, schema).select(*schema.fieldNames())
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a source table (or its bronze copy) with its declared schema; NaN becomes NULL."""
-    schema = SOURCE_SCHEMAS[name]
-    df = read_table(spark, root, name, schema).select(*schema.fieldNames())
-    return nan_to_null(df)
+    return nan_to_null(read_exact(spark, root, name))
+
+
+def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a bronze copy like ``read_source``; one never written, for want of rows, is empty."""
+    try:
+        return read_source(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
 
 
 class Sources:
     """Lazy access to the eight source tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, read: Callable[..., DataFrame] = read_source):
+        self.spark, self.root, self.read = spark, root, read
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
-        return read_source(self.spark, self.root, name)
+        return self.read(self.spark, self.root, name)
 
     @property
     def orders(self) -> DataFrame:
-        return read_source(self.spark, self.root, "shop_orders")
+        return self.read(self.spark, self.root, "shop_orders")
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,

@@ -14,6 +14,8 @@ def test_refresh_then_report(spark, sf0001):
     assert main(["report", "sla_by_region", "--lake", lake, "--out", out]) == 0
     got = sorted(map(str, spark.read.parquet(out).collect()))
     assert got == sorted(map(str, A.sla_by_region(A.Marts(Gold(spark, sf0001))).collect()))
+    assert main(["report", "critical_orders", "--lake", lake, "--out", out]) == 0
+    assert spark.read.parquet(out).columns[:2] == ["position", "order_id"]
 
 
 def test_every_report_plans(spark, sf0001):
