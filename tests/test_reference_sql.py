@@ -4,8 +4,10 @@ import pytest
 
 from mercadata.plans import analytics as A
 from mercadata.plans import bronze as B
+from mercadata.plans import customers as C
 from mercadata.plans import delay_model as M
 from mercadata.plans import gold as G
+from mercadata.plans import operations as O
 from mercadata.plans import quality as Q
 from mercadata.plans import refresh as R
 from mercadata.plans import silver as S
@@ -26,6 +28,8 @@ ANALYTICS = ["gmv_by_month", "average_ticket", "delay_rate", "total_orders", "sl
              "delay_hotspots", "freight_by_state", "delivery_time_by_city", "category_pareto", "strategic_categories",
              "customer_ltv", "average_rating", "rating_distribution", "rating_by_delay", "delay_rating_correlation",
              "worst_categories", "review_terms", "executive_kpis", "payment_mix", "seller_delay_ranking"]
+REPORTS = [(C, "customer_retention"), (C, "category_affinity"), (O, "payment_reconciliation"), (O, "route_delivery_promise"),
+           (O, "seller_scorecard")]
 QUALITY = ["source_key_violations", "source_orphans", "gold_key_violations", "gold_orphans", "gold_required_nulls",
            "warehouse_conformance"]
 MODEL_INPUTS = ["in_flight_features", "delay_training_features", "fit_route_risk", "fit_category_risk",
@@ -52,6 +56,12 @@ def test_analytics_odd(spark, odd, name):
     assert_matches(getattr(A, name + "_query")(spark, odd), getattr(A, name.upper() + "_SQL"), odd)
 
 
+@pytest.mark.parametrize("module, name", REPORTS, ids=[n for _, n in REPORTS])
+def test_reports(spark, sf001, odd, module, name):
+    for folder in (sf001, odd):
+        assert_matches(getattr(module, name + "_query")(spark, folder), getattr(module, name.upper() + "_SQL"), folder)
+
+
 @pytest.mark.parametrize("name", QUALITY)
 def test_quality(spark, odd, name):
     assert_matches(getattr(Q, name)(spark, odd), getattr(Q, name.upper() + "_SQL"), odd)
