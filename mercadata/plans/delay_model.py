@@ -38,6 +38,7 @@ LOG = logging.getLogger("mercadata.delay_model")
 SEED = 42
 TRAIN_SHARE = 80  # percent of orders, by hash bucket
 BACKTEST_CUTOFF = dt.date(2018, 5, 1)
+PROMOTION_CURRENT = dt.date(2018, 1, 1)
 
 
 # --- rows and features ---------------------------------------------------------------------
@@ -350,6 +351,62 @@ def backtest_by_region(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST
     return _alert_quality(labelled, F.year(p).alias("ano"), F.month(p).alias("mes"), "regiao")
 
 
+class ModelVersions:
+    """Versions of the delay model side by side under one folder, and a note of the one in use."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def store(self, version: str) -> ModelStore:
+        return ModelStore(f"{self.root}/{version}")
+
+    def in_use(self, spark: SparkSession) -> str | None:
+        """The version to score with, or None before the first promotion."""
+        try:
+            return spark.read.json(f"{self.root}/in_use").first()["version"]
+        except AnalysisException:
+            return None
+
+    def use(self, spark: SparkSession, version: str, replaced: str | None) -> None:
+        """Score with ``version`` from now on; the replaced version stays and is named beside it."""
+        spark.createDataFrame([(version, replaced)], "version string, replaced string").coalesce(1).write.mode(
+            "overwrite").json(f"{self.root}/in_use")
+
+
+def promote_better_model(gold: Gold, versions: ModelVersions, current: dt.date = PROMOTION_CURRENT,
+                         new: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """Compare a model of what was known at ``current`` with one of what was known at ``new``.
+
+    Both learn from the orders bought and delivered before their date, are saved as versions named
+    by it, and score the delivered orders bought from ``new`` on. The new one is used from then on
+    only if its F1-score is higher. One row per model, with its counts and ``in_use``.
+    """
+    spark = gold.spark
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    orders = gold.silver.orders
+    later = orders.where((bought >= F.lit(new)) & delivered.isNotNull())
+    # Joined and stored once, then scored by both models.
+    write_table(joined_items(later, gold), versions.root, "later_items")
+    rows = read_table(spark, versions.root, "later_items")
+    labels = rows.groupBy("order_id").agg(F.max(LABEL).alias(LABEL))
+    results = []
+    for name, until in (("current", current), ("new", new)):
+        store = versions.store(until.isoformat())
+        train_delay_model(gold, store, orders.where((bought < F.lit(until)) & (delivered < F.lit(until))))
+        trained = spark.read.parquet(store.path("summary")).first()
+        found = _alert_quality(score_orders(gold, store, rows).join(labels, "order_id")).first()
+        hits, either = found["true_alerts"], found["alerts"] + found["delayed"]
+        results.append((name, trained["n_train"] + trained["n_valid"], found["orders"], found["delayed"], found["alerts"], hits,
+                        2 * hits / either if either else None))
+    old_f1, new_f1 = results[0][-1], results[1][-1]
+    better = old_f1 is not None and new_f1 is not None and new_f1 > old_f1
+    chosen, other = (new, current) if better else (current, new)
+    versions.use(spark, chosen.isoformat(), other.isoformat() if better else None)
+    return spark.createDataFrame(
+        [(*r, int((r[0] == "new") == better)) for r in results],
+        "model string, train_items long, orders long, delayed long, alerts long, true_alerts long, f1 double, in_use int")
+
+
 def critical_orders(predictions: DataFrame, gold: Gold, k: int = 20) -> DataFrame:
     """The ``k`` alerted orders with the highest probability, with value and destination."""
     order = [F.desc("probabilidade_atraso"), F.asc("order_id")]
@@ -465,6 +522,11 @@ def delay_model_backtest_by_region_query(spark, source_dir):
     return backtest_by_region(Gold(spark, source_dir), _store(spark, source_dir, "backtest"))
 
 
+def delay_model_promotion_query(spark, source_dir):
+    versions = ModelVersions(f"{layer_root(spark, 'lake', source_dir)}/models/versions")
+    return promote_better_model(Gold(spark, source_dir), versions)
+
+
 # --- reference SQL (DuckDB, over the source tables as views) ----------------------------------
 
 _JOINED = f"""{GOLD_CTES},

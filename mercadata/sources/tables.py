@@ -98,6 +98,11 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Write ``df`` in folders by its columns ``by``, replacing those folders that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def write_counted(df: DataFrame, root: str, name: str, skip_empty: bool = False,
                   partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> int:
     """Write a table and return its row count, counted in the same pass as the write.

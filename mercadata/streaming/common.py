@@ -7,6 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercadata.sources.tables import nan_to_null
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep large streaming state on disk, unless the session names a state store of its own."""
+    if spark.conf.get(STATE_STORE, None) in (None, ""):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
 
 def exact_path_glob(path: str) -> str:
     """A glob matching exactly ``path``, so a single exported file can feed a file stream (the

@@ -15,18 +15,15 @@ from mercadata.plans.common import layer_root
 from mercadata.plans.silver import build_reviews
 from mercadata.schemas import ORDER_REVIEWS
 from mercadata.sources.tables import table_path
-from mercadata.streaming.common import append_to_table, read_stream
+from mercadata.streaming.common import append_to_table, read_stream, use_rocksdb
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 REVIEW_KEY = ["review_id", "order_id"]
 
 
 def start_reviews_stream(spark: SparkSession, reviews_path: str, fact_table: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start appending first arrivals of each (review, order) from ``reviews_path``."""
-    if spark.conf.get(STATE_STORE, None) in (None, ""):
-        spark.conf.set(STATE_STORE, ROCKSDB)
+    use_rocksdb(spark)
     stream = build_reviews(read_stream(spark, reviews_path, ORDER_REVIEWS, max_files_per_trigger))
     return append_to_table(stream.dropDuplicates(REVIEW_KEY), fact_table, checkpoint, available_now)
 

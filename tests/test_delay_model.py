@@ -1,5 +1,7 @@
 """The delay model end to end: train, save, load, score and publish."""
 
+import tempfile
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -141,3 +143,13 @@ def test_backtest_by_region_adds_up_to_backtest(spark, sf001):
         for i, c in enumerate(["orders", "delayed", "alerts", "true_alerts"]):
             acc[i] += r[c]
     assert {k: tuple(v) for k, v in summed.items()} == monthly
+
+
+def test_promotion_keeps_both_versions_and_uses_the_better(spark, sf001):
+    versions = M.ModelVersions(tempfile.mkdtemp(prefix="versions-"))
+    rows = {r["model"]: r for r in M.promote_better_model(Gold(spark, sf001), versions).collect()}
+    better = (rows["new"]["f1"] or 0) > (rows["current"]["f1"] or 0)
+    assert (rows["current"]["in_use"], rows["new"]["in_use"]) == ((0, 1) if better else (1, 0))
+    assert versions.in_use(spark) == ("2018-05-01" if better else "2018-01-01")
+    assert all(versions.store(v).is_complete(spark) for v in ("2018-01-01", "2018-05-01"))
+    assert rows["new"]["train_items"] > rows["current"]["train_items"] and rows["new"]["orders"] == rows["current"]["orders"]
