@@ -6,6 +6,11 @@ over every such cut. The scores only set the starting weights: expectation maxim
 distinct words of the training documents, each with its count in the whole corpus, fits them.
 A word seen in training is one more cut, in one piece: each seen word gives up ``DISCOUNT`` of its
 count, and the lattice deals out what was given up to all words, seen or not.
+
+Phrases are longer pieces of the same kind. A text is cut after the words whose hash ends in some
+zero bits, so equal passages are cut alike wherever they stand: into phrases of about 4 words, and
+these into phrases of about 16. A phrase is either taken whole, if training had it, or made of its parts,
+and its probability is the sum of both.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from mercadata.llm.exchange import Corpus, Records, group_starts, stored
 MARK = "▁"
 LONGEST = 256  # longer words are cut into stretches of so many bytes
 DISCOUNT = 0.75
+PHRASE_BITS = (2, 4)  # zero bits that end a phrase, for short and for long phrases
+END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the hashes of its words
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 
@@ -148,16 +155,40 @@ class Words:
         return out
 
 
-def distinct(texts: pa.Table) -> tuple[np.ndarray, spans.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes with A-Z in lower case, their words, and the distinct words: hash, one place, number of each."""
-    buf, offsets = spans.buffer_of(texts["text"])
-    buf = spans.lower_ascii(buf)
-    words = spans.words_of(buf, offsets)
-    return buf, words, *np.unique(spans.span_hashes(buf, words.start, words.end), return_index=True, return_inverse=True)
+class Units:
+    """A block's words with A-Z in lower case, its phrases, and the distinct ones of both by hash."""
+
+    def __init__(self, texts: pa.Table):
+        buf, offsets = spans.buffer_of(texts["text"])
+        self.buf = spans.lower_ascii(buf)
+        self.words = words = spans.words_of(self.buf, offsets)
+        own = spans.span_hashes(self.buf, words.start, words.end)
+        n, n_docs = len(own), texts.num_rows
+        # Tokens: every text's words, then its end.
+        self.word_at = np.arange(n) + words.doc
+        self.end_at = words.first[1:] + np.arange(n_docs)
+        tokens = np.full(n + n_docs, END)
+        tokens[self.word_at] = own
+        kinds, docs, self.starts = [own], [words.doc], []
+        for level, bits in enumerate(PHRASE_BITS, 1):
+            last = tokens & np.uint64(2**bits - 1) == 0
+            last[self.end_at] = True
+            end = np.flatnonzero(last) + 1
+            start = np.append(0, end[:-1])[:len(end)]
+            self.starts.append(start)
+            kinds.append(spans.mix(spans.run_hashes(tokens, start, end) + np.uint64(level)))
+            docs.append(np.searchsorted(self.end_at, start))
+        self.doc = np.concatenate(docs)
+        self.level = np.repeat(np.arange(len(kinds)), [len(k) for k in kinds])
+        self.hash, self.place, self.member = np.unique(np.concatenate(kinds), return_index=True, return_inverse=True)
+
+    def spelled(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and the byte after the last of distinct words."""
+        return self.words.start[self.place[units]], self.words.end[self.place[units]]
 
 
 def total_counts(records: Records) -> np.ndarray:
-    """Twice a word's count in all blocks, plus 1 for one of the blocks that have counted it."""
+    """Twice a unit's count in all blocks, plus 1 for one of the blocks that have counted it."""
     order = np.lexsort((-records["n"], records["hash"]))
     new = group_starts(records["hash"][order])
     total = np.add.reduceat(records["n"][order], np.flatnonzero(new)) if len(order) else records["n"]
@@ -206,40 +237,59 @@ def score_texts(docs: DataFrame, scored: list[tuple[str, float]], held_out: Colu
     corpus = Corpus(docs, id_col, text_col, held=F.coalesce(held_out, F.lit(False)))
 
     def counted(texts: pa.Table, _: list[np.ndarray]) -> Records:
-        _, words, hashes, _, member = distinct(texts)
-        learned = ~texts["held"].to_numpy()[words.doc]
-        return {"hash": hashes, "n": np.bincount(member[learned], minlength=len(hashes))}
-
-    def own_words(texts: pa.Table, found: list[np.ndarray]) -> pa.Table:
-        buf, words, _, place, _ = distinct(texts)
-        mine = np.flatnonzero(found[0] & 1)
-        data = buf.tobytes()
-        return pa.table({"word": pa.array([data[a:b] for a, b in zip(words.start[place[mine]], words.end[place[mine]], strict=True)], pa.binary()),
-                         "n": found[0][mine] >> 1})
+        units = Units(texts)
+        learned = ~texts["held"].to_numpy()[units.doc]
+        return {"hash": units.hash, "n": np.bincount(units.member[learned], minlength=len(units.hash))}
+
+    def own_units(texts: pa.Table, found: list[np.ndarray]) -> pa.Table:
+        """The words that this block reports with their counts, and one sum per kind of phrase."""
+        units, count = Units(texts), found[0] >> 1
+        mine, level, data = found[0] & 1 > 0, units.level[units.place], units.buf.tobytes()
+        words = np.flatnonzero(mine & (level == 0))
+        phrases = np.arange(1, len(PHRASE_BITS) + 1)
+        sums = [count[mine & (level == k)] for k in phrases]
+        return pa.table({
+            "level": np.concatenate([np.zeros(len(words), np.int64), phrases]),
+            "word": pa.array([data[a:b] for a, b in zip(*units.spelled(words), strict=True)] + [None] * len(phrases), pa.binary()),
+            "n": np.concatenate([count[words], [x.sum() for x in sums]]).astype(np.int64),
+            "seen": np.concatenate([np.ones(len(words), np.int64), [len(x) for x in sums]]).astype(np.int64)})
 
     corpus.ask(counted, total_counts, np.int64)
-    words = stored(corpus.each(own_words, "word binary, n long"), "words")
-    log = fit(words, pieces, rounds)
-    in_words, seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    learned = stored(corpus.each(own_units, "level long, word binary, n long, seen long"), "words")
+    log = fit(learned.where("level = 0").select("word", "n"), pieces, rounds)
+    sums = {r["level"]: (r["n"], r["seen"]) for r in learned.groupBy("level").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")).collect()}
+    (in_words, seen), *in_phrases = [sums.get(k, (0, 0)) for k in range(len(PHRASE_BITS) + 1)]
     ends = corpus.blocks.where("not held").count()
     train, kinds = in_words + ends, seen + (ends > 0)
-    given_up = DISCOUNT * seen / in_words if in_words else 1.0
     stop = (ends + 1) / (train + 2)
 
+    def whole_or_parts(count: np.ndarray, parts: np.ndarray, total: int, distinct: int) -> np.ndarray:
+        """Log probability of units seen ``count`` times of ``total``, or else made of their parts."""
+        if not total:
+            return parts
+        with np.errstate(divide="ignore"):
+            whole = np.log(np.maximum(count - DISCOUNT, 0) / total)
+        return np.logaddexp(whole, np.log(DISCOUNT * distinct / total) + parts)
+
     def scores(texts: pa.Table, found: list[np.ndarray]) -> pa.Table:
-        buf, words, _, place, member = distinct(texts)
+        units = Units(texts)
         count = found[0] >> 1 if found else np.zeros(0, np.int64)
-        start = words.start[place]
-        cuts = np.log(given_up) + Words(pieces, log, buf, start, words.end[place] - start).totals()
-        with np.errstate(divide="ignore"):
-            whole = np.log(np.maximum(count - DISCOUNT, 0) / max(in_words, 1))
-        model = np.logaddexp(whole, cuts) / np.log(10) + np.log10(1 - stop)
-        base = np.log10((count + 1) / (train + kinds + 1))
-        n, docs = texts.num_rows, words.doc
+        n, docs, n_words = texts.num_rows, units.words.doc, len(units.words.doc)
+        kind = np.flatnonzero(units.level[units.place] == 0)
+        start, end = units.spelled(kind)
+        model, base = np.zeros(len(units.hash)), np.log10((count + 1) / (train + kinds + 1))
+        model[kind] = whole_or_parts(count[kind], Words(pieces, log, units.buf, start, end - start).totals(), in_words, seen)
+        member = units.member[:n_words]
+        value = np.full(n_words + n, np.log(stop))
+        value[units.word_at] = model[member] + np.log(1 - stop)
+        begins = np.arange(len(value))
+        for level, (first, (total, distinct)) in enumerate(zip(units.starts, in_phrases, strict=True), 1):
+            parts = np.add.reduceat(value, np.searchsorted(begins, first))
+            value, begins = whole_or_parts(count[units.member[units.level == level]], parts, total, distinct), first
         return pa.table({
-            "doc_id": texts["doc_id"], "held_out": texts["held"], "n_tokens": np.diff(words.first) + 1,
+            "doc_id": texts["doc_id"], "held_out": texts["held"], "n_tokens": np.diff(units.words.first) + 1,
             "n_known": np.bincount(docs[count[member] > 0], minlength=n) + int(ends > 0), "train_tokens": np.full(n, train),
             "base_score": np.bincount(docs, base[member], n) + np.log10((ends + 1) / (train + kinds + 1)),
-            "score": np.bincount(docs, model[member], n) + np.log10(stop)})
+            "score": np.bincount(np.searchsorted(units.end_at, begins), value, n) / np.log(10)})
 
     return corpus.each(scores, RESULT)

@@ -82,9 +82,14 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def span_hashes(buf: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """A 64-bit hash of each span ``buf[start:end]``."""
-    prefix = np.zeros(len(buf) + 1, np.uint64)
-    np.cumsum(values[buf] * powers(BASE, len(buf)), out=prefix[1:])
-    shift = powers(INVERSE, len(buf) + 1)
+    return run_hashes(values[buf], start, end)
+
+
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[start:end]`` of 64-bit values."""
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(BASE, len(values)), out=prefix[1:])
+    shift = powers(INVERSE, len(values) + 1)
     return mix((prefix[end] - prefix[start]) * shift[start] + (end - start).astype(np.uint64))
 
 

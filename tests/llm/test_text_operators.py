@@ -128,6 +128,27 @@ def test_lattice_scores(docs, texts):
         assert math.isfinite(got[i].score) and got[i].score < 0
 
 
+def test_probabilities_of_all_short_texts_sum_to_at_most_one(spark):
+    """A made-up alphabet of two letters; every text of up to two words of up to two letters."""
+    kinds = ["a", "b", "aa", "ab", "ba", "bb"]
+    every = ["", *kinds, *(f"{x} {y}" for x in kinds for y in kinds)]
+    train = ["a", "a", "a b", "a b", "ab", "", "b a", "a b"]
+    docs = spark.createDataFrame([(i, t, i >= len(train)) for i, t in enumerate(train + every)], "doc_id long, text string, held boolean")
+    got = score_texts(docs, [("▁a", -1.0), ("b", -2.0)], F.col("held")).where("held_out").collect()
+    total = sum(10**r.score for r in got)
+    assert 0.5 < total <= 1
+
+
+def test_known_passages_are_likelier_than_their_words(spark):
+    rng = np.random.default_rng(5)
+    passage = words(rng, 200)
+    shuffled = [passage[i] for i in rng.permutation(200)]
+    docs = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(passage)), (3, " ".join(shuffled))], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, [("▁a", 0.0)], F.col("doc_id") > 1).collect()}
+    assert got[2].base_score == pytest.approx(got[3].base_score)
+    assert got[2].score > got[3].score + 100
+
+
 def test_leaks_are_found_whole_and_edited(spark):
     rng = np.random.default_rng(3)
     item, other, around = words(rng, 30), words(rng, 30), words(rng, 200)
