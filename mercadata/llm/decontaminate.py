@@ -1,9 +1,10 @@
 """Training texts that hold a test item, whole or edited.
 
-Word n-grams of the test items are counted over the whole corpus, and each item keeps its rarer
-half as seeds: common phrases would join unrelated texts. Every seed found in a text marks a
-stretch around it, and a Smith-Waterman alignment of that stretch with the item gives the share
-of the item that the text repeats, allowing changed, missing and added words.
+Every n-gram of a test item is a seed, since edits may leave any of them. A seed found in a text
+marks a stretch around it, and a Smith-Waterman alignment of that stretch with the item gives the
+share of the item that the text repeats, allowing changed, missing and added words. Common phrases
+mark many stretches of unrelated texts; these hold too few of the item's words to reach the wanted
+share in any order, and are left out before the alignment.
 
 The items are the query set. They pass in blocks of bounded size, each against all texts, so
 what every task receives stays small however many items there are.
@@ -22,6 +23,7 @@ from mercadata.llm import spans
 
 BLOCK_BYTES = 2 << 20
 SEED = 3
+MOST_HITS = 1 << 20  # pairs of equal n-grams held at once
 MATCH, MISS, GAP = 2, -1, -1
 RESULT = "doc_id long, item_id long, similarity double, first_word int, last_word int"
 
@@ -46,33 +48,32 @@ class Items:
         grams = spans.shingle_hashes(self.hash, SEED)[at]
         order = np.argsort(grams, kind="stable")
         self.gram, self.at = grams[order], at[order]
-        self.index()
-
-    def index(self) -> None:
         self.maybe = np.zeros(1 << 20, bool)  # turns away nearly all n-grams of a text before the search
         self.maybe[self.gram >> np.uint64(44)] = True
 
-    def hits(self, words: spans.Words, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in the texts and in the items' sorted n-grams, for every pair of equal n-grams."""
+    def stretches(self, words: spans.Words, hashed: np.ndarray) -> np.ndarray:
+        """Text, item and number of each stretch of a text that has an n-gram of the item."""
         h = spans.shingle_hashes(hashed, SEED)
         place = np.flatnonzero(self.maybe[h >> np.uint64(44)])
         place = place[words.doc[place] == words.doc[place + SEED - 1]]
         low, high = (np.searchsorted(self.gram, h[place], side) for side in ("left", "right"))
-        n = high - low
-        first = np.repeat(low - (np.cumsum(n) - n), n)
-        return np.repeat(place, n), first + np.arange(n.sum())
-
-    def keep_rare(self, count: np.ndarray) -> None:
-        """Keep each item's n-grams that occur no more often than its median n-gram."""
-        item = self.words.doc[self.at]
-        order = np.lexsort((count, item))
-        n = np.bincount(item, minlength=len(self.size))
-        middle = np.cumsum(n) - n + (np.maximum(n, 1) - 1) // 2
-        median = np.zeros(len(n))
-        median[n > 0] = count[order][middle[n > 0]]
-        rare = count <= median[item]
-        self.gram, self.at = self.gram[rare], self.at[rare]
-        self.index()
+        total = np.cumsum(high - low)
+        found = [np.zeros((0, 3), np.int64)]
+        for part in np.split(np.arange(len(place)), np.flatnonzero(np.diff(total // MOST_HITS)) + 1):
+            n = (high - low)[part]
+            at = self.at[np.repeat(low[part] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            here, item = np.repeat(place[part], n), self.words.doc[at]
+            doc = words.doc[here]
+            # Diagonals within one item length share a stretch that holds all of them.
+            begin = (here - (at - self.words.first[item]) - words.first[doc]) // self.size[item]
+            found.append(np.unique(np.stack([doc, item, begin], 1), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
+
+
+def words_in_common(items: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """How many words of each row's item occur anywhere in its stretch."""
+    row = spans.mix(np.arange(1, len(items) + 1, dtype=np.uint64))[:, None]
+    return np.isin(items ^ row, stretches ^ row).sum(1)
 
 
 def align(items: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +96,7 @@ def align(items: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def matches(items: Items, texts: pa.Array, ids: pa.Array, least: float) -> pa.RecordBatch:
     words, hashed = words_of(texts)
-    place, gram = items.hits(words, hashed)
-    at = items.at[gram]
-    item = items.words.doc[at]
-    size = items.size[item]
-    doc = words.doc[place]
-    # Diagonals within one item length share a stretch that holds all of them.
-    begin = (place - (at - items.words.first[item]) - words.first[doc]) // size
-    todo = np.unique(np.stack([doc, item, begin], 1), axis=0)
+    todo = items.stretches(words, hashed)
     found = []
     for a in range(0, len(todo), 512):
         doc, item, begin = todo[a:a + 512].T
@@ -113,6 +107,8 @@ def matches(items: Items, texts: pa.Array, ids: pa.Array, least: float) -> pa.Re
         k, j = np.arange(size.max()), np.arange((high - low).max())
         own = np.where(k < size[:, None], items.hash[np.minimum(items.words.first[item, None] + k, len(items.hash) - 1)], 0)
         part = np.where(j < (high - low)[:, None], hashed[np.minimum(low[:, None] + j, len(hashed) - 1)], 1)
+        enough = words_in_common(own, part) / size >= least  # no alignment scores more than its equal words
+        own, part, doc, item, size, low = (x[enough] for x in (own, part, doc, item, size, low))
         best, end = align(own, part)
         share = best / (MATCH * size)
         last = low + end - words.first[doc]
@@ -131,8 +127,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
     """Pairs of a text and a test item of which the text repeats at least the share ``least``.
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (alignment score over that of a whole copy) and
-    about which words of the text match. Items under three words have no seed and match nothing,
-    as do missing and blank texts. Repeated rows of either table are matched each.
+    about which words of the text match. An edited copy is found by any three words in a row that it
+    kept. Items under three words match nothing, as do missing and blank texts. Repeated rows of
+    either table are matched each.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
@@ -143,18 +140,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> D
         rows = part.select(F.col("item_id").cast("long"), "text").toArrow()
         items = Items(rows["item_id"].to_numpy(), rows["text"])
 
-        def counted(batches, items=items):
-            total = np.zeros(len(items.gram), np.int64)
-            for batch in batches:
-                for part in spans.slices(batch):
-                    total += np.bincount(items.hits(*words_of(part["text"]))[1], minlength=len(total))
-            yield pa.RecordBatch.from_pydict({"gram": np.flatnonzero(total), "n": total[total > 0]})
-
-        count = np.zeros(len(items.gram), np.int64)
-        for gram, n in texts.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
-            count[gram] = n
-        items.keep_rare(count)
-
         def matched(batches, items=items):
             for batch in batches:
                 for part in spans.slices(batch):

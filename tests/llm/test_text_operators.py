@@ -163,6 +163,21 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert got[1, 7] == 1 and 0.7 < got[2, 7] < 1
 
 
+@pytest.mark.parametrize("step", [4, 5])
+def test_leaks_are_found_with_changes_all_over(spark, step):
+    """Made-up items with every fourth or fifth word changed, next to texts that share one phrase with them."""
+    rng = np.random.default_rng(4)
+    item, around = words(rng, 50), words(rng, 100)
+    edited = [f"new{k}" if k % step == step - 1 else w for k, w in enumerate(item)]
+    rows = [(1, " ".join([*around, *edited, *around])), (2, " ".join(item))]
+    rows += [(k, " ".join([*words(rng, 40), *item[:3], *words(rng, 40)])) for k in range(3, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.similarity for r in leaked_items(docs, items).collect()}
+    changed = 50 // step
+    assert got == {1: pytest.approx((2 * (50 - changed) - changed + (50 % step == 0)) / 100), 2: 1}
+
+
 def test_fingerprints_follow_the_text(docs, texts):
     got = {r.doc_id: r for r in fingerprint_documents(docs).collect()}
     order = sorted(texts, reverse=True)
