@@ -21,6 +21,7 @@ from mercadata.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
 MIXTURE_POWER = 0.9
+MIXTURE_SHARE = 0.7
 SHARDS = 16
 
 
@@ -46,10 +47,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose tokens lift small sources, languages and kinds of text."""
+    """A sample with ``MIXTURE_SHARE`` of the tokens that lifts small sources, languages and kinds of text."""
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form()}
-    return sample_mixture(docs, dimensions, words, power=MIXTURE_POWER).where("kept").select(*docs.columns)
+    return sample_mixture(docs, dimensions, words, power=MIXTURE_POWER, keep=MIXTURE_SHARE).where("kept").select(*docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Iterative proportional fitting: the tokens are summed once by cell, a combination of all
 dimensions; then each dimension in turn scales the cells to its targets, until the shares hold.
 A document's weight is its cell's scale, and documents are kept with a probability in proportion
-to it. Only Spark expressions, joins and aggregates are used; every step after the first works on
-one row per cell.
+to it, up to 1: cells that are too small for their share are kept whole, and the others make up a
+stated share of all tokens. Only Spark expressions, joins and aggregates are used; every step after
+the first works on one row per cell.
 """
 
 from __future__ import annotations
@@ -57,25 +58,39 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return cells.drop("__total", *[f"__{name}" for name in targets])
 
 
+def with_probability(cells: DataFrame, keep: float) -> DataFrame:
+    """Add ``probability``, the least of 1 and c * ``scale``, with the c that keeps the share ``keep`` of the tokens.
+
+    For every number of cells kept whole, largest scales first, the other cells need some factor to
+    give the rest of the tokens. A wrong number gives too small a factor, so c is the largest.
+    """
+    onward = Window.orderBy(F.desc("scale")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    steps = cells.select(F.sum("tokens").over(onward).alias("left"),
+                         F.sum(F.col("tokens") * F.col("scale")).over(onward).alias("mass"))
+    total = cells.agg(F.sum("tokens").alias("all"))
+    factor = steps.crossJoin(total).where("mass > 0").agg(
+        F.max((keep * F.col("all") - (F.col("all") - F.col("left"))) / F.col("mass")).alias("__factor"))
+    return cells.crossJoin(factor).withColumn(
+        "probability", F.coalesce(F.least(F.lit(1.0), F.col("__factor") * F.col("scale")), F.lit(0.0))).drop("__factor")
+
+
 def sample_mixture(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
-                   power: float = 0.7, keep: float = 1.0) -> DataFrame:
+                   power: float = 0.7, keep: float = 0.35) -> DataFrame:
     """Every row of ``docs`` with ``tokens``, ``weight``, ``probability`` and ``kept``.
 
     ``dimensions`` names the expressions to balance. Without ``targets`` each dimension's shares are
-    its tokens to the power ``power``. ``probability`` is the weight over the largest weight of the
-    corpus, times ``keep``; ``kept`` draws with it by a hash of the row, so a repeated run keeps
-    the same rows. A missing value is a value of its own; an empty table gives an empty one.
+    its tokens to the power ``power``. ``probability`` is in proportion to the weight, up to 1, so that
+    about the share ``keep`` of all tokens is kept, or all rows with a weight if they have fewer.
+    ``kept`` draws with it by a hash of the row, so a repeated run keeps the same rows. A missing
+    value is a value of its own; an empty table gives an empty one.
     """
     named = {f"__by_{k}": v for k, v in dimensions.items()}
     rows = docs.withColumns({**named, "tokens": F.coalesce(tokens, F.lit(0)).cast("long")})
     cells = stored(rows.groupBy(*named).agg(F.sum("tokens").alias("tokens")), "tokens")
     wanted = {f"__by_{k}": (targets[k].withColumnRenamed(k, f"__by_{k}") if targets else shares(cells, f"__by_{k}", power))
               for k in dimensions}
-    scales = rake(cells, wanted).drop("tokens")
-    most = scales.agg(F.max("scale").alias("__most"))
-    scales = scales.crossJoin(most).select(
-        *[F.col(k).alias(f"{k}_") for k in named], F.col("scale").alias("weight"),
-        F.coalesce(F.least(F.lit(1.0), keep * F.col("scale") / F.col("__most")), F.lit(0.0)).alias("probability"))
+    scales = with_probability(rake(cells, wanted), keep).select(
+        *[F.col(k).alias(f"{k}_") for k in named], F.col("scale").alias("weight"), "probability")
     same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in named]
     draw = F.pmod(F.xxhash64(F.lit("mixture"), *[F.col(c) for c in docs.columns]), F.lit(1 << 30)) / float(1 << 30)
     return rows.join(scales, same, "left").withColumn("kept", draw < F.col("probability")).drop(

@@ -211,6 +211,17 @@ def test_mixture_meets_its_targets(spark, docs):
     assert out.count() == docs.count() and out.where("probability < 0 or probability > 1").count() == 0
 
 
+def test_one_odd_row_does_not_thin_the_mixture(spark):
+    rows = [(i, "x" * 1000, f"s{i % 3 % 2}") for i in range(3000)]
+    for odd in ([], [(9999, "x" * 5, None)]):
+        docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string")
+        for keep in (0.4, 0.9):
+            out = sample_mixture(docs, {"source": F.col("source")}, F.length("text"), power=0.5, keep=keep)
+            share = F.sum(F.col("tokens") * F.col("probability")) / F.sum("tokens")
+            assert out.agg(share).first()[0] == pytest.approx(keep)
+            assert [r.probability for r in out.where("source is null").collect()] == [1.0] * len(odd)
+
+
 def test_shards(spark, docs):
     rows = shard_documents(docs.union(docs.limit(5))).collect()
     by = Counter(r.shard for r in rows)
