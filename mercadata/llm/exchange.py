@@ -108,7 +108,7 @@ class Corpus:
             block = texts["block"][0].as_py()
             bucket = own["hash"] >> shift
             cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**64 - 1)))
-            ends = [*cuts[1:], len(bucket)]
+            ends = [*cuts[1:], len(bucket)][:len(cuts)]  # none if the block has nothing to send
             data = [pickle.dumps({k: narrow(v[a:b]) for k, v in own.items()}, 5) for a, b in zip(cuts, ends, strict=True)]
             return pa.table({"bucket": pa.array(bucket[cuts].astype(np.int64)),
                              "block": pa.array([block] * len(cuts), pa.int64()), "data": pa.array(data, pa.binary())})

@@ -242,6 +242,16 @@ def test_page_layout(spark):
     assert (got[2], got[3], got[4], got[5]) == ("", "", "deep", "a < b")
 
 
+def test_blocks_with_nothing_to_compare(spark):
+    one = spark.createDataFrame([(1, " ".join(words(np.random.default_rng(8), 100)))], "doc_id long, text string")
+    blank = spark.createDataFrame([(1, " ")], "doc_id long, text string")
+    for docs in (one, blank):
+        text = docs.first().text
+        assert [(r.n_removed, bytes(r.kept_text)) for r in remove_repeated_strings(docs).collect()] == [(0, text.encode())]
+        assert [(r.n_removed, r.kept_text) for r in remove_repeated_windows(docs).collect()] == [(0, text.strip())]
+        assert [r.component_id for r in jaccard_classes(docs).collect()] == [1]
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
