@@ -1,8 +1,8 @@
 """Visible text of web pages, laid out as a reader sees it.
 
-A small tree builder follows the rules browsers apply to loose markup: a paragraph ends where a
-block begins, a list item or table cell where the next one begins, and unknown end tags count for
-nothing. The tree is then rendered: hidden parts are left out, blocks get lines of their own,
+A small tree builder follows the rules browsers apply to loose markup: the head ends at the first
+text or tag that may not stand in it, a paragraph where a block begins, a list item or table cell
+where the next one begins, and unknown end tags count for nothing. The tree is then rendered: hidden parts are left out, blocks get lines of their own,
 lists their marks, and table cells line up in columns.
 """
 
@@ -21,6 +21,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[
 CONCEALED = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "noframes", "xmp"}
+IN_HEAD = {"base", "link", "meta", "style", "script", "title", "noscript", "template", "noframes"}
 UNSEEN = {"head", "script", "style", "title", "noscript", "iframe", "template", "noframes", "datalist", "object",
           "audio", "video", "canvas", "svg"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
@@ -31,7 +32,7 @@ BLOCKS = SPACED | {"address", "article", "aside", "body", "center", "dd", "detai
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
           "tbody": ({"tbody", "thead", "tfoot"}, {"table"}), "tfoot": ({"tbody", "thead", "tfoot"}, {"table"}),
-          "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"})}
+          "option": ({"option"}, {"select"})}
 DEEPEST = 200  # elements below this depth join their ancestor there
 WIDEST = 60  # columns with wider cells are not padded
 
@@ -58,11 +59,13 @@ def build_tree(page: str) -> Node:
 
     while at < len(page):
         found = TOKEN.search(page, at)
+        text = unescape(page[at:found.start() if found else len(page)])
+        if path[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            path.pop()
+        if text:
+            path[-1].parts.append(text)
         if not found:
-            path[-1].parts.append(unescape(page[at:]))
             break
-        if found.start() > at:
-            path[-1].parts.append(unescape(page[at:found.start()]))
         at = found.end()
         if not found[2]:
             continue
@@ -70,8 +73,10 @@ def build_tree(page: str) -> Node:
         if found[1]:
             close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else set())
             continue
-        if tag in ("html", "body") and any(n.tag == tag for n in path[1:]):
+        if tag in ("html", "head", "body") and any(n.tag == tag for n in path[1:]):
             continue
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            path.pop()
         if tag in BLOCKS:
             close({"p"}, {"td", "th", "li", "table", "div"})
         if tag in CLOSES:

@@ -242,6 +242,13 @@ def test_page_layout(spark):
     assert (got[2], got[3], got[4], got[5]) == ("", "", "deep", "a < b")
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><p>Hello", "<head><meta charset=x>\n<style>a</style> Hello", "<head><head><title>T</title><b>Hello</b>",
+    "<html><head><title>T</title></head><body>Hello", "<head><title>T</title><body><p>Hello"])
+def test_a_page_may_leave_out_where_its_head_ends(page):
+    assert visible_text(page) == "Hello"
+
+
 def test_blocks_with_nothing_to_compare(spark):
     one = spark.createDataFrame([(1, " ".join(words(np.random.default_rng(8), 100)))], "doc_id long, text string")
     blank = spark.createDataFrame([(1, " ")], "doc_id long, text string")
