@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from mercadata.llm import spans
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-CONCEALED = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
+MAY_CONCEAL = re.compile(r"hidden|style", re.I)
+CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "noframes", "xmp"}
 IN_HEAD = {"base", "link", "meta", "style", "script", "title", "noscript", "template", "noframes"}
@@ -44,6 +46,14 @@ class Node:
         self.tag, self.parts, self.shown = tag, [], shown
 
 
+def conceals(attributes: str) -> bool:
+    """Whether an element is hidden, by the attribute of that name or by its style."""
+    values = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value.strip("\"'"))
+    return "hidden" in values or bool(CONCEALED.search(unescape(values.get("style", ""))))
+
+
 def build_tree(page: str) -> Node:
     """The page's elements with the ends that the markup leaves out."""
     root = Node("html")
@@ -81,7 +91,7 @@ def build_tree(page: str) -> Node:
             close({"p"}, {"td", "th", "li", "table", "div"})
         if tag in CLOSES:
             close(*CLOSES[tag])
-        node = Node(tag, tag not in UNSEEN and not (found[3] and CONCEALED.search(found[3])))
+        node = Node(tag, tag not in UNSEEN and not (MAY_CONCEAL.search(found[3]) and conceals(found[3])))
         path[-1].parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)

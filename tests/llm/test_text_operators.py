@@ -249,6 +249,13 @@ def test_a_page_may_leave_out_where_its_head_ends(page):
     assert visible_text(page) == "Hello"
 
 
+def test_only_attributes_hide_an_element():
+    shown = ['class="card hidden md:block"', 'title="A hidden gem"', "data-x='hidden'", "aria-hidden=true", 'title="style=\'display:none\'"']
+    gone = ["hidden", 'class="a" HIDDEN', 'hidden=""', "class=a hidden=until-found", 'style="color:red; display : none"',
+            "style=display:none", "style='visibility:hidden'"]
+    assert [visible_text(f"<div {x}>text</div>") for x in shown + gone] == ["text"] * len(shown) + [""] * len(gone)
+
+
 def test_blocks_with_nothing_to_compare(spark):
     one = spark.createDataFrame([(1, " ".join(words(np.random.default_rng(8), 100)))], "doc_id long, text string")
     blank = spark.createDataFrame([(1, " ")], "doc_id long, text string")
