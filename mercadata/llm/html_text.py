@@ -126,24 +126,30 @@ class Lines:
 
 
 def table_lines(table: Node) -> list[str]:
-    """Rows as lines, with the cells of a column below each other."""
-    rows, other, todo = [], [], list(reversed(table.parts))
+    """Rows as lines, with the cells of a column below each other; what stands outside all cells comes first."""
+    rows, loose, todo = [], Node("div"), list(reversed(table.parts))
     while todo:
         part = todo.pop()
-        if isinstance(part, str) or not part.shown:
+        if isinstance(part, str):
+            loose.parts.append(part)
+        elif not part.shown:
             continue
-        if part.tag == "tr":
-            rows.append([render(c) for c in part.parts if isinstance(c, Node) and c.shown])
+        elif part.tag == "tr":
+            cells = []
+            for c in part.parts:  # an inline element is loose too, unless it holds cells
+                cell = isinstance(c, Node) and (c.tag in BLOCKS or any(isinstance(x, Node) and x.tag in ("td", "th") for x in c.parts))
+                (cells if cell else loose.parts).append(c)
+            rows.append([render(c) for c in cells if c.shown])
         elif part.tag in ("tbody", "thead", "tfoot"):
             todo.extend(reversed(part.parts))
         else:
-            other += render(part)
+            loose.parts.append(part)
     wide = [0] * max(map(len, rows), default=0)
     for row in rows:
         for k, cell in enumerate(row):
             size = max(map(len, cell), default=0)
             wide[k] = max(wide[k], size if size <= WIDEST else 0)
-    out = other
+    out = render(loose)
     for row in rows:
         for k in range(max(map(len, row), default=0)):
             cells = [(cell[k] if k < len(cell) else "").ljust(wide[c]) for c, cell in enumerate(row)]

@@ -256,6 +256,11 @@ def test_only_attributes_hide_an_element():
     assert [visible_text(f"<div {x}>text</div>") for x in shown + gone] == ["text"] * len(shown) + [""] * len(gone)
 
 
+def test_text_outside_table_cells_comes_before_the_table():
+    page = "<table>one <b>two</b><caption>Title</caption><tbody>three <tr>four <i>five</i> six<td>a<td>b</tr></table>"
+    assert visible_text(page) == "one two\nTitle\nthree four five six\na  b"
+
+
 def test_blocks_with_nothing_to_compare(spark):
     one = spark.createDataFrame([(1, " ".join(words(np.random.default_rng(8), 100)))], "doc_id long, text string")
     blank = spark.createDataFrame([(1, " ")], "doc_id long, text string")
