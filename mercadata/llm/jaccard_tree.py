@@ -165,10 +165,14 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = profiles.where("size(first) > 0 and doc_id is not null").groupBy("signature", "n_shingles")
     twins = profiles.where("size(first) > 0").join(
         alike.agg(F.min("doc_id").alias("node")), ["signature", "n_shingles"])
-    single = twins.where("doc_id = node").dropDuplicates(["node"])
+    single = twins.where("doc_id = node").dropDuplicates(["node", "signature", "n_shingles"])
     groups = components(candidate_links(single, percent))
-    found = components(group_links(single, groups, percent))
-    classes = twins.select("doc_id", "node").distinct().join(found, "node", "left").select(
+    # An id with several texts holds their classes together.
+    own = twins.where("doc_id is not null").select("doc_id", "node").distinct()
+    joined = own.groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_list("node").alias("nodes")).where(
+        "size(nodes) > 1").select("a", F.explode("nodes").alias("b"))
+    found = components(group_links(single, groups, percent).union(joined))
+    classes = own.join(found, "node", "left").select(
         "doc_id", F.coalesce("component", "node").alias("component_id"))
     classes = classes.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return profiles.select("doc_id", "n_shingles").join(classes, "doc_id", "left").withColumn(

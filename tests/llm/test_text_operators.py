@@ -109,6 +109,15 @@ def test_similarity_classes(docs, texts):
     assert got == {i: (len(s), low[i]) for i, s in sets.items()}
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    rng = np.random.default_rng(6)
+    one, two = words(rng, 80), words(rng, 80)
+    rows = [(5, one), (5, two), (7, [*one, "more"]), (9, [*two, "more"]), (3, two), (11, words(rng, 80))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in jaccard_classes(docs).collect()}
+    assert got == {(3, 3), (5, 3), (7, 3), (9, 3), (11, 11)}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(40)}
