@@ -14,7 +14,9 @@ from mercadata.llm.html_text import extract_text
 from mercadata.llm.jaccard_tree import jaccard_classes
 from mercadata.llm.lattice import score_texts
 from mercadata.llm.mixture import sample_mixture
+from mercadata.llm.product_search import largest_products
 from mercadata.llm.sharding import shard_documents
+from mercadata.llm.source_audit import audit_sources
 from mercadata.llm.suffix_dedup import remove_repeated_strings
 from mercadata.llm.window_dedup import remove_repeated_windows
 from mercadata.sources.tables import read_table
@@ -92,3 +94,16 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of each web page."""
     return extract_text(read_table(spark, root, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten other vectors with the largest inner products for one vector in a hundred, in steps of 1/1024."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
+    whole = F.when(finite, F.transform(x, lambda v: F.floor(v * 1024)))
+    return largest_products(read_table(spark, root, "embeddings").withColumn("vector", whole), "vec_id % 100 = 0")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source is from that of the others and of its language."""
+    return audit_sources(read_table(spark, root, "documents"))

@@ -103,3 +103,15 @@ def shingle_hashes(words: np.ndarray, size: int, factor: int = 0xA0761D6478BD642
         out *= np.uint64(factor)
         out += words[k:k + n]
     return mix(out)
+
+
+def joined_words(buf: np.ndarray, words: Words, keep: np.ndarray) -> list[bytes]:
+    """The kept words of each text, joined by one space."""
+    edge = np.zeros(len(buf) + 1, np.int8)
+    edge[words.start[keep]] += 1
+    edge[words.end[keep] + 1] -= 1
+    out = buf.copy()
+    out[words.end] = 32  # each kept word goes out with one space after it
+    out = out[np.cumsum(edge, dtype=np.int8)[:-1] > 0].tobytes()
+    ends = np.concatenate([[0], np.cumsum(np.where(keep, words.end - words.start + 1, 0))])[words.first]
+    return [out[a:max(a, b - 1)] for a, b in zip(ends[:-1], ends[1:], strict=True)]
