@@ -3,10 +3,10 @@
 All n-grams get one order, rare ones first. Two sets that share enough must share one of their
 first n-grams in that order, and most of these occur in one document only, so few documents have
 any candidate. Candidates that hang together form a group. Inside a group the sets, common
-n-grams first, are stored in a prefix tree: a set is compared with all members of a subtree at
-once, the overlap found so far is shared by everything below, and a subtree is left as soon as
-the n-grams still to come cannot reach the threshold, or when all its members are already known
-to be in the set's own class.
+n-grams first, are stored in a prefix tree: hundreds of sets are compared with all members of a
+subtree at once, the overlap found so far is shared by everything below, and a subtree is left as
+soon as the n-grams still to come cannot reach the threshold, or when all its members are already
+known to be in the set's own class.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from mercadata.llm import spans
 from mercadata.llm.components import components
 from mercadata.llm.exchange import Corpus, Records, group_starts, stored
+from mercadata.operators.skew import salted_join
 
 PROFILE = "doc_id long, n_shingles long, signature array<long>, first array<long>, grams binary"
-PART_BYTES = 32 << 20
+PART_BYTES = 8 << 20
+MARKS = 16 << 20  # marks of n-grams by set that a task holds at once
 
 
 def shingle_sets(texts: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,7 @@ def rarity(records: Records) -> np.ndarray:
 
 
 class Node(NamedTuple):
-    """A shared stretch of sets ``low`` to ``high``, up to ``depth`` n-grams from the root."""
+    """A shared stretch of the sets ``low`` to ``high``: the n-grams up to ``depth`` from the root."""
 
     grams: np.ndarray
     low: int
@@ -66,63 +68,74 @@ class Node(NamedTuple):
     children: list
 
 
-def tree(sets: list[np.ndarray], low: int, high: int, depth: int) -> Node:
-    """The prefix tree of sorted sets, unary paths joined into one node."""
-    top, done = Node(np.zeros(0, np.int64), low, high, depth, []), []
+def tree(sets: list[np.ndarray]) -> Node:
+    """The prefix tree of sorted sets, unary paths joined into one node and each set a leaf of its own."""
+    common = np.zeros(len(sets), np.int64)  # n-grams that a set and the one before it begin with
+    for i in range(1, len(sets)):
+        n = min(len(sets[i - 1]), len(sets[i]))
+        apart = sets[i - 1][:n] != sets[i][:n]
+        common[i] = apart.argmax() if apart.any() else n
+
+    def node(low: int, high: int, above: int) -> Node:
+        depth = int(common[low + 1:high].min()) if high - low > 1 else len(sets[low])
+        return Node(sets[low][above:depth], low, high, depth, [])
+
+    top = node(0, len(sets), 0)
     todo = [top]
     while todo:
-        node = todo.pop()
-        done.append(node)
-        at = node.low
-        while at < node.high and len(sets[at]) <= node.depth:
-            at += 1  # sets that end here
-        while at < node.high:
-            gram, end = sets[at][node.depth], at + 1
-            while end < node.high and sets[end][node.depth] == gram:
-                end += 1
-            a, b = sets[at], sets[end - 1]
-            n = min(len(a), len(b))
-            apart = np.flatnonzero(a[node.depth:n] != b[node.depth:n])
-            stop = node.depth + int(apart[0]) if len(apart) else n
-            child = Node(a[node.depth:stop], at, end, stop, [])
-            node.children.append(child)
-            todo.append(child)
-            at = end
+        at = todo.pop()
+        if at.high - at.low > 1:
+            cuts = [at.low, *(at.low + 1 + np.flatnonzero(common[at.low + 1:at.high] == at.depth)), at.high]
+            at.children.extend(node(a, b, at.depth) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+            todo.extend(at.children)
     return top
 
 
 def tree_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs with a similarity of ``percent`` would."""
+    """Links that connect the same sets as all pairs with a similarity of ``percent`` would.
+
+    Many sets go down the tree together, each with its own overlap so far. Only n-grams that two sets
+    share are in the tree; the others just count in the sizes, so that sets with many leave early.
+    """
+    size = np.array([len(s) for s in sets])
     _, local, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(counts), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-    sets = [np.sort(x) for x in np.split(rank[local], np.cumsum([len(s) for s in sets])[:-1])]
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
-    sets, ids = [sets[i] for i in order], ids[order]
-    size = np.array([len(s) for s in sets])
-    root, label, links = tree(sets, 0, len(sets), 0), np.arange(len(sets)), []
-    has = np.zeros(len(rank) + 1, bool)
-    for i, own in enumerate(sets):
-        has[own] = True
-        todo = [(root, 0)]
+    shared = counts[local] > 1
+    owner, grams = np.repeat(np.arange(len(sets)), size)[shared], rank[local[shared]]
+    grams = grams[np.lexsort((grams, owner))]
+    sets = np.split(grams, np.cumsum(np.bincount(owner, minlength=len(sets)))[:-1])
+    order = np.array(sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes()))
+    sets, ids, size = [sets[i] for i in order], ids[order], size[order]
+    length, label, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+    root, kinds = tree(sets), int(np.count_nonzero(counts > 1))
+    together = int(np.clip(MARKS // (kinds + 1), 1, 512))
+    for first in range(0, len(sets), together):
+        some = np.arange(first, min(first + together, len(sets)))
+        has = np.zeros((kinds + 1, len(some)), np.uint8)
+        has[np.concatenate([sets[i] for i in some]) + 1, np.repeat(np.arange(len(some)), length[some])] = 1
+        passed = np.cumsum(has, 0, dtype=np.int32)  # of each set's own n-grams, those up to a place in the order
+        todo = [(root, np.zeros(len(some), np.int64))]
         while todo:
             node, overlap = todo.pop()
-            inside = label[node.low:node.high]
-            if (inside == label[i]).all():
-                continue
-            overlap += int(np.count_nonzero(has[node.grams]))
-            ahead = len(own) - int(np.searchsorted(own, node.grams[-1], "right")) if len(node.grams) else len(own)
-            sizes = size[node.low:node.high]
-            most = overlap + np.minimum(ahead, sizes - node.depth)
-            fits = (100 + percent) * most >= percent * (len(own) + sizes)
-            if not fits.any():
+            if node.high <= first + 1:
+                continue  # an earlier round compared these
+            inside = slice(node.low, node.high)
+            if len(node.grams):
+                overlap = overlap + has[node.grams + 1].sum(0, dtype=np.int64)
+            last = sets[node.low][node.depth - 1] + 1 if node.depth else 0
+            most = overlap + np.minimum(length[some] - passed[last], length[inside].max() - node.depth)
+            near = (100 + percent) * most >= percent * (size[some] + size[inside].min())
+            if near.any() and (label[inside] == label[node.low]).all():
+                near &= label[some] != label[node.low]
+            if not near.any():
                 continue
-            for k in node.low + np.flatnonzero(fits & (sizes == node.depth)):
-                if label[k] != label[i]:
-                    links.append((int(ids[i]), int(ids[k])))
-                    label[label == label[k]] = label[i]
             todo.extend((child, overlap) for child in node.children)
-        has[own] = False
+            if not node.children:
+                for i in some[near]:
+                    if label[i] != label[node.low]:
+                        links.append((int(ids[i]), int(ids[node.low])))
+                        label[label == label[node.low]] = label[i]
     return links
 
 
@@ -163,12 +176,13 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     profiles = stored(corpus.each(profile, PROFILE), "profiles")
     # Equal sets go on as one, under their smallest id.
     alike = profiles.where("size(first) > 0 and doc_id is not null").groupBy("signature", "n_shingles")
-    twins = profiles.where("size(first) > 0").join(
-        alike.agg(F.min("doc_id").alias("node")), ["signature", "n_shingles"])
-    single = twins.where("doc_id = node").dropDuplicates(["node", "signature", "n_shingles"])
+    alike = stored(alike.agg(F.min("doc_id").alias("node")), "alike")
+    single = profiles.join(alike.withColumnRenamed("node", "doc_id"), ["doc_id", "signature", "n_shingles"]).withColumnRenamed(
+        "doc_id", "node").dropDuplicates(["node", "signature", "n_shingles"])
     groups = components(candidate_links(single, percent))
     # An id with several texts holds their classes together.
-    own = twins.where("doc_id is not null").select("doc_id", "node").distinct()
+    twins = profiles.where("size(first) > 0 and doc_id is not null").select("doc_id", "signature")
+    own = salted_join(twins, alike.select("signature", "node"), "signature").select("doc_id", "node").distinct()
     joined = own.groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_list("node").alias("nodes")).where(
         "size(nodes) > 1").select("a", F.explode("nodes").alias("b"))
     found = components(group_links(single, groups, percent).union(joined))

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from mercadata.llm.components import components
 from mercadata.llm.decontaminate import leaked_items
 from mercadata.llm.fingerprints import fingerprint_documents
 from mercadata.llm.html_text import extract_text, visible_text
-from mercadata.llm.jaccard_tree import jaccard_classes
+from mercadata.llm.jaccard_tree import jaccard_classes, tree_links
 from mercadata.llm.lattice import score_texts
 from mercadata.llm.mixture import sample_mixture
 from mercadata.llm.quality import score, train
@@ -90,6 +91,40 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
+def family(rng, members, words, changes):
+    """Shingles of copies of one text, each with some words changed."""
+    base = rng.integers(0, 1 << 40, words)
+    for _ in range(members):
+        own = base.copy()
+        own[rng.integers(0, words, changes)] = rng.integers(0, 1 << 40, changes)
+        yield np.unique(own[:-1] * 3 + own[1:] * 5).astype(np.uint64)
+
+
+@pytest.mark.parametrize("changes", [0, 1, 2, 3, 5])
+def test_tree_links_join_what_all_pairs_would(changes):
+    rng = np.random.default_rng(changes)
+    sets = [s for n in (30, 45) for s in family(rng, 40, n, changes)] + list(family(rng, 1, 9, 0))
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+    linked = lambda a, b: 185 * len(np.intersect1d(a, b)) >= 85 * (len(a) + len(b))
+    want = components_of(len(sets), [(i, j) for i in range(len(sets)) for j in range(i) if linked(sets[i], sets[j])])
+    assert components_of(len(sets), tree_links(np.arange(len(sets)), sets, 85)) == want
+
+
+def components_of(n, links):
+    low = list(range(n))
+    for a, b in links:
+        old, new = max(low[a], low[b]), min(low[a], low[b])
+        low = [new if x == old else x for x in low]
+    return low
+
+
+def test_near_copies_below_the_limit_take_seconds():
+    sets = list(family(np.random.default_rng(2), 3000, 100, 8))
+    start = time.perf_counter()
+    assert tree_links(np.arange(3000), sets, 85) == []
+    assert time.perf_counter() - start < 60
+
+
 def test_similarity_classes(docs, texts):
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     sets = {}
