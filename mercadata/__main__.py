@@ -13,7 +13,7 @@ import argparse
 import sys
 
 from mercadata.plans import analytics
-from mercadata.plans.delay_model import ModelStore, critical_orders, train_delay_model
+from mercadata.plans.delay_model import ModelVersions, critical_orders
 from mercadata.plans.gold import StoredGold
 from mercadata.plans.refresh import STEPS, refresh_all
 from mercadata.session import build_session
@@ -69,8 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         refresh_all(spark, args.source, args.lake.rstrip("/"), args.start_at, args.retries, args.retry_delay).show(100, False)
     elif args.command == "train":
         lake = args.lake.rstrip("/")
-        train_delay_model(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"), ModelStore(f"{lake}/models/delay"),
-                          importance_table=f"{lake}/gold/dim_ml_feature_importance.parquet")
+        ModelVersions(f"{lake}/models").train(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"),
+                                              f"{lake}/gold/dim_ml_feature_importance.parquet")
     else:
         lake = args.lake.rstrip("/")
         marts = analytics.Marts(StoredGold(spark, f"{lake}/gold", f"{lake}/silver"))

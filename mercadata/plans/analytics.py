@@ -380,7 +380,7 @@ order_scores AS (
 items_cat AS (
   SELECT f.*, p.product_category_name FROM fato_vendas f LEFT JOIN dim_produtos p ON f.product_id = p.product_id
 )"""
-_W = f"WITH {GOLD_CTES},{_DELIVERED}"
+DELIVERED_CTES = _W = f"WITH {GOLD_CTES},{_DELIVERED}"
 
 GMV_BY_MONTH_SQL = f"""{_W}
 SELECT c.ano, c.mes, CAST(sum(f.total_value) AS DECIMAL(21,2)) AS revenue

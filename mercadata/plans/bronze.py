@@ -16,11 +16,13 @@ from mercadata.plans.common import layer_root
 from mercadata.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from mercadata.sources.jdbc import hash_bucket_predicates, read_jdbc_table
 from mercadata.sources.tables import read_exact, write_all, write_counted
+from mercadata.sources.versions import new_folder, switch_to
 
 
 def stamp(df: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """Add ``ingestion_date``: ``load_time``, or the wall clock when the table is written."""
-    value = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    # As text, since a Python time would be moved by the time zone of the machine that plans the job.
+    value = F.lit(load_time.isoformat(" ")).cast("timestamp_ntz") if load_time else F.localtimestamp()
     return df.withColumn("ingestion_date", value)
 
 
@@ -28,12 +30,15 @@ def snapshot(spark: SparkSession, read: Callable[[str], DataFrame], bronze_root:
              tables: list[str] | None = None, load_time: dt.datetime | None = None) -> DataFrame:
     """Copy each source table, as ``read(name)`` returns it, to the bronze layer.
 
-    Returns one row per table with the rows written (0 when an empty input was skipped). Each
+    Readers of the layer get the new copies together, once all are written; until then, and if one fails, the old ones. Returns one row per table with the rows written (0 when an empty input was skipped). Each
     table is read and written by the executors in one pass; a failure raises.
     """
-    jobs = {name: (lambda n=name: write_counted(stamp(read(n), load_time), bronze_root, n, skip_empty=True))
+    folder = new_folder(bronze_root)
+    jobs = {name: (lambda n=name: write_counted(stamp(read(n), load_time), folder, n, skip_empty=True))
             for name in tables or list(SOURCE_SCHEMAS)}
-    return spark.createDataFrame(write_all(jobs), "table_name string, row_count bigint")
+    counts = write_all(jobs)
+    switch_to(spark, bronze_root, folder, [name for name, rows in counts if rows])
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def snapshot_parquet(spark: SparkSession, source_dir: str, bronze_root: str,

@@ -46,7 +46,7 @@ PROMOTION_CURRENT = dt.date(2018, 1, 1)
 def joined_items(orders: DataFrame, gold: Gold) -> DataFrame:
     """Items of ``orders`` inner-joined to their product, customer and seller dimensions."""
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_approved_at",
-                      "order_delivered_carrier_date", LABEL)
+                      "order_delivered_carrier_date", "order_delivered_customer_date", LABEL)
     items = gold.silver.order_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     prods = gold.dim_produtos.select("product_id", "product_category_name", "product_weight_g", "volume_cm3")
     custs = gold.dim_clientes.select("customer_id", "customer_state", F.col("geolocation_lat").alias("lat_cust"),
@@ -239,7 +239,7 @@ class ModelStore:
 
 def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None = None,
                       num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
-                      importance_table: str | None = None) -> None:
+                      importance_table: str | None = None, train_share: int = TRAIN_SHARE) -> None:
     """Fit and save everything scoring needs: model, config, lookups, importance and validation.
 
     ``orders`` restricts the training population (default: all delivered orders). Saved under
@@ -247,12 +247,12 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
     ``route_risk`` and ``category_risk`` lookups, ``feature_importance``, ``validation`` (the
     held-out items with their probabilities) and ``summary`` (one row of counts and metrics).
     ``importance_table``, when given, is replaced by the importances too (the gold table
-    ``dim_ml_feature_importance``).
+    ``dim_ml_feature_importance``). Orders whose hash bucket is ``train_share`` or more are held out.
     """
     spark = gold.spark
     base_orders = orders if orders is not None else gold.silver.orders
     base_orders = base_orders.where(F.col("order_delivered_customer_date").isNotNull())
-    rows = joined_items(base_orders, gold).withColumn("__train", split_side(F.col("order_id"), seed=seed))
+    rows = joined_items(base_orders, gold).withColumn("__train", split_side(F.col("order_id"), train_share, seed))
     rows_path = store.path("rows")
     write_table(rows, store.root, "rows")  # cut the lineage before the iterative fit
     rows = spark.read.parquet(rows_path + ".parquet")
@@ -352,7 +352,12 @@ def backtest_by_region(gold: Gold, store: ModelStore, cutoff: dt.date = BACKTEST
 
 
 class ModelVersions:
-    """Versions of the delay model side by side under one folder, and a note of the one in use."""
+    """Versions of the delay model side by side under one folder, and a note of the one in use.
+
+    Plain training replaces the version ``LATEST``; a promotion adds versions of its own.
+    """
+
+    LATEST = "delay"
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -372,6 +377,18 @@ class ModelVersions:
         spark.createDataFrame([(version, replaced)], "version string, replaced string").coalesce(1).write.mode(
             "overwrite").json(f"{self.root}/in_use")
 
+    def to_score_with(self, spark: SparkSession) -> ModelStore:
+        """The promoted version, or the plainly trained one if nothing was promoted since."""
+        return self.store(self.in_use(spark) or self.LATEST)
+
+    def train(self, gold: Gold, importance_table: str | None = None) -> ModelStore:
+        """Replace ``LATEST`` by a model of all delivered orders and score with it from now on."""
+        store, before = self.store(self.LATEST), self.in_use(gold.spark)
+        train_delay_model(gold, store, importance_table=importance_table)
+        if before not in (None, self.LATEST):
+            self.use(gold.spark, self.LATEST, before)
+        return store
+
 
 def promote_better_model(gold: Gold, versions: ModelVersions, current: dt.date = PROMOTION_CURRENT,
                          new: dt.date = BACKTEST_CUTOFF) -> DataFrame:
@@ -438,12 +455,13 @@ def _importance_path(spark: SparkSession, source_dir: str) -> str:
 
 
 def trained_store(spark: SparkSession, source_dir: str, train: bool = False) -> tuple[Gold, ModelStore]:
-    """The delay model for the tables under ``source_dir``: the last saved one, or a new one if there
+    """The delay model for the tables under ``source_dir``: the one in use, or a new one if there
     is none or ``train`` asks for it. Training also replaces the gold table
     ``dim_ml_feature_importance``."""
-    gold, store = Gold(spark, source_dir), _store(spark, source_dir, "delay")
+    gold, versions = Gold(spark, source_dir), ModelVersions(f"{layer_root(spark, 'lake', source_dir)}/models")
+    store = versions.to_score_with(spark)
     if train or not store.is_complete(spark):
-        train_delay_model(gold, store, importance_table=_importance_path(spark, source_dir))
+        store = versions.train(gold, _importance_path(spark, source_dir))
     return gold, store
 
 
@@ -523,7 +541,7 @@ def delay_model_backtest_by_region_query(spark, source_dir):
 
 
 def delay_model_promotion_query(spark, source_dir):
-    versions = ModelVersions(f"{layer_root(spark, 'lake', source_dir)}/models/versions")
+    versions = ModelVersions(f"{layer_root(spark, 'lake', source_dir)}/models")
     return promote_better_model(Gold(spark, source_dir), versions)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercadata.plans.bronze import snapshot_parquet
 from mercadata.plans.common import layer_root
-from mercadata.plans.delay_model import ModelStore, in_flight_rows, score_orders, train_delay_model
+from mercadata.plans.delay_model import ModelVersions, in_flight_rows, score_orders
 from mercadata.plans.gold import GOLD_CTES, StoredGold, refresh_gold
 from mercadata.plans.silver import refresh_silver
 from mercadata.sources.tables import write_counted
@@ -42,15 +42,16 @@ def refresh_all(spark: SparkSession, source_dir: str, lake_root: str, start_at:
     """Run the four steps from ``start_at`` on; one row per written table and its layer.
 
     Layers live under ``lake_root``: ``bronze``, ``silver``, ``gold`` and ``models``. The
-    predictions step scores with the model saved under ``models``, training it first if absent.
+    predictions step scores with the model in use under ``models``, training one first if there is none.
     """
     bronze, silver, gold_root = f"{lake_root}/bronze", f"{lake_root}/silver", f"{lake_root}/gold"
-    store = ModelStore(f"{lake_root}/models/delay")
+    versions = ModelVersions(f"{lake_root}/models")
 
     def predict() -> DataFrame:
         gold = StoredGold(spark, gold_root, silver)  # the tables the previous steps wrote
+        store = versions.to_score_with(spark)
         if not store.is_complete(spark):
-            train_delay_model(gold, store, importance_table=f"{gold_root}/dim_ml_feature_importance.parquet")
+            store = versions.train(gold, f"{gold_root}/dim_ml_feature_importance.parquet")
         n = write_counted(score_orders(gold, store, in_flight_rows(gold)), gold_root, "fato_previsoes_logistica")
         return spark.createDataFrame([("fato_previsoes_logistica", n)], "table_name string, row_count bigint")
 

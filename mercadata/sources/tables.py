@@ -10,12 +10,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercadata.schemas import SOURCE_SCHEMAS
+from mercadata.sources.versions import current_folders
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,13 +55,9 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a bronze copy like ``read_source``; one never written, for want of rows, is empty."""
-    try:
-        return read_source(spark, root, name)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], SOURCE_SCHEMAS[name])
+    """The current bronze copy of a table, like ``read_source``; one never written, for want of rows, is empty."""
+    folder = current_folders(spark, root).get(name)
+    return read_source(spark, folder, name) if folder else spark.createDataFrame([], SOURCE_SCHEMAS[name])
 
 
 class Sources:

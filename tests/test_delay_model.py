@@ -153,3 +153,16 @@ def test_promotion_keeps_both_versions_and_uses_the_better(spark, sf001):
     assert versions.in_use(spark) == ("2018-05-01" if better else "2018-01-01")
     assert all(versions.store(v).is_complete(spark) for v in ("2018-01-01", "2018-05-01"))
     assert rows["new"]["train_items"] > rows["current"]["train_items"] and rows["new"]["orders"] == rows["current"]["orders"]
+
+
+def test_predictions_use_the_promoted_model(spark, sf0001):
+    gold, versions = Gold(spark, sf0001), M.ModelVersions(tempfile.mkdtemp(prefix="versions-"))
+    latest, other = versions.store(versions.LATEST), versions.store("other")
+    M.train_delay_model(gold, latest, num_trees=5)
+    M.train_delay_model(gold, other, num_trees=3, max_depth=1)
+    scores = lambda: sorted(map(tuple, M.score_orders(gold, versions.to_score_with(spark), M.in_flight_rows(gold)).collect()))
+    before = scores()
+    versions.use(spark, "other", versions.LATEST)
+    assert versions.to_score_with(spark).root == other.root and scores() != before
+    assert versions.train(gold).root == latest.root
+    assert versions.to_score_with(spark).root == latest.root

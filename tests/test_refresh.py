@@ -4,10 +4,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercadata.plans.bronze import snapshot
 from mercadata.plans.refresh import refresh_all, with_retries
-from mercadata.sources.tables import read_source
+from mercadata.sources.tables import read_bronze, read_source, read_table
+from mercadata.sources.versions import current_folders
 
 
 def test_retries_then_succeeds(spark):
@@ -38,11 +40,34 @@ def test_empty_input_keeps_previous_copy(spark, sf0001):
     empty = lambda name: read_source(spark, sf0001, name).limit(0)
     second = dict(snapshot(spark, empty, root, ["sellers"], dt.datetime(2020, 1, 2)).collect())
     assert second["sellers"] == 0 and first["sellers"] > 0
-    kept = spark.read.parquet(f"{root}/sellers.parquet")
+    kept = read_table(spark, current_folders(spark, root)["sellers"], "sellers")
     assert kept.count() == first["sellers"]
     assert {r[0] for r in kept.select("ingestion_date").distinct().collect()} == {dt.datetime(2020, 1, 1)}
 
 
+def test_readers_keep_the_old_tables_if_a_snapshot_fails(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="bronze-")
+    tables = ["sellers", "products"]
+    snapshot(spark, lambda name: read_source(spark, sf0001, name), root, tables)
+    before = {name: _rows(read_bronze(spark, root, name)) for name in tables}
+
+    def broken(name):  # made up for the test: products fail while they are written
+        df = read_source(spark, sf0001, name).where("rand(1) < 0.5")
+        return df.withColumn("product_id", F.expr("raise_error('disk full')")) if name == "products" else df
+
+    with pytest.raises(Exception, match="disk full"):
+        snapshot(spark, broken, root, tables)
+    assert {name: _rows(read_bronze(spark, root, name)) for name in tables} == before
+    snapshot(spark, lambda name: read_source(spark, sf0001, name).limit(3), root, ["sellers"])
+    assert read_bronze(spark, root, "sellers").count() == 3
+    assert _rows(read_bronze(spark, root, "products")) == before["products"]
+    assert read_table(spark, current_folders(spark, root, number=1)["sellers"], "sellers").count() == len(before["sellers"])
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
 def test_rerun_from_a_step_gives_same_tables(spark, sf0001):
     lake = tempfile.mkdtemp(prefix="lake-")
     counts = {(r[0], r[1]): r[2] for r in refresh_all(spark, sf0001, lake, retries=0).collect()}
