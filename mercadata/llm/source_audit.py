@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from mercadata.llm import spans
 from mercadata.llm.exchange import group_starts, stored
 
-LEVELS = (3, 5, 8)  # bytes of a term's beginning
+LEVELS = (4, 8)  # bytes of a term's beginning; each level reads the texts once more
+ROWS_AT_ONCE = 1 << 20  # counts that a task adds up before it sends them
 MAP_BITS = 27  # the map has 2 ** MAP_BITS bits, 16 MB
 SCALE = 1_000_000_000
 
@@ -92,17 +93,32 @@ def frequent_beginnings(docs: DataFrame, level: int, before: tuple | None, least
 
 
 def each_batch(docs: DataFrame, before: tuple | None, step: Callable[[Terms, pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """``step`` over the terms of every batch whose beginning stayed at the level ``before``."""
+    """Counts by ``step`` over the terms of every batch whose beginning stayed at the level ``before``.
+
+    The columns ``n`` and ``docs`` are counts, the others name what is counted.
+    """
+    names = [column.split()[0] for column in schema.split(", ")]
+    keys, sums = [c for c in names if c not in ("n", "docs")], [(c, "sum") for c in names if c in ("n", "docs")]
+
+    def added(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        total = pa.concat_tables(parts).group_by(keys).aggregate(sums)
+        return total.rename_columns([*keys, *(c for c, _ in sums)]).select(names).to_batches(max_chunksize=1 << 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for batch in batches:
-            for part in spans.slices(batch, size=16 << 20):
+            for part in spans.slices(batch):
                 terms = Terms(part)
                 if before:
                     place = terms.bits(before[0])
                     word = before[1].value[place >> np.uint64(6)].view(np.uint64)
                     terms.keep((word >> (place & np.uint64(63)) & np.uint64(1)).astype(bool))
-                yield pa.RecordBatch.from_pydict(step(terms, part))
+                parts.append(pa.table(step(terms, part)))
+                if sum(p.num_rows for p in parts) > ROWS_AT_ONCE:
+                    yield from added(parts)
+                    parts = []
+        if parts:
+            yield from added(parts)
 
     return docs.mapInArrow(run, schema)
 
