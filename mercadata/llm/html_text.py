@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 
 from mercadata.llm import spans
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+START = re.compile(r"<(?=/?[a-zA-Z]|[!?])")
+OTHER = r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)"
+TOKEN = re.compile(OTHER + r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+LOOSE = re.compile(OTHER + r"([^>]*+)>", re.S)  # for pages whose quotes do not match
+RULE = re.compile(r"([^{}]*)\{([^{}]*)\}")
+AT_RULE = re.compile(r"/\*.*?\*/|@[^{;]*(?:;|\{(?:[^{}]*\{[^{}]*\})*+[^{}]*\})", re.S)
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
 MAY_CONCEAL = re.compile(r"hidden|style", re.I)
+SPAN = re.compile(r"\b(col|row)span\s*=\s*[\"']?\s*(\d{1,4})", re.I)
 CONCEALED = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "noframes", "xmp"}
@@ -37,21 +43,33 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "option": ({"option"}, {"select"})}
 DEEPEST = 200  # elements below this depth join their ancestor there
 WIDEST = 60  # columns with wider cells are not padded
+MOST_COLUMNS = 1000  # cells that span more count as spanning so many
+FIELDS = {"button", "input", "select", "textarea"}  # stand apart from the words beside them
 
 
 class Node:
-    __slots__ = ("tag", "parts", "shown")
+    __slots__ = ("tag", "parts", "shown", "wide", "high")
 
     def __init__(self, tag: str, shown: bool = True):
-        self.tag, self.parts, self.shown = tag, [], shown
+        self.tag, self.parts, self.shown, self.wide, self.high = tag, [], shown, 1, 1
 
 
-def conceals(attributes: str) -> bool:
-    """Whether an element is hidden, by the attribute of that name or by its style."""
+def conceals(tag: str, attributes: str, rules: set[str]) -> bool:
+    """Whether an element is hidden, by the attribute of that name, its style or a style rule of the page."""
     values = {}
     for name, value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), value.strip("\"'"))
-    return "hidden" in values or bool(CONCEALED.search(unescape(values.get("style", ""))))
+    names = {tag, "#" + values.get("id", ""), *("." + c for c in values.get("class", "").split())}
+    return "hidden" in values or bool(CONCEALED.search(unescape(values.get("style", "")))) or not rules.isdisjoint(names)
+
+
+def concealing_rules(style: str) -> set[str]:
+    """Tags, classes and ids that a style sheet hides everywhere; rules for print and the like do not count."""
+    found = set()
+    for selectors, body in RULE.findall(AT_RULE.sub("", style)):
+        if CONCEALED.search(body):
+            found.update(s.strip() for s in selectors.split(","))
+    return found
 
 
 def build_tree(page: str) -> Node:
@@ -67,8 +85,14 @@ def build_tree(page: str) -> Node:
             if path[k].tag in fence:
                 return
 
+    token, rules = TOKEN, set()
     while at < len(page):
-        found = TOKEN.search(page, at)
+        start = START.search(page, at)
+        found = start and token.match(page, start.start())
+        if start and not found and token is TOKEN:
+            # A quote that never ends would be looked for again at every tag.
+            token = LOOSE
+            found = token.match(page, start.start())
         text = unescape(page[at:found.start() if found else len(page)])
         if path[-1].tag == "head" and text.strip(" \t\n\f\r"):
             path.pop()
@@ -91,11 +115,16 @@ def build_tree(page: str) -> Node:
             close({"p"}, {"td", "th", "li", "table", "div"})
         if tag in CLOSES:
             close(*CLOSES[tag])
-        node = Node(tag, tag not in UNSEEN and not (MAY_CONCEAL.search(found[3]) and conceals(found[3])))
+        node = Node(tag, tag not in UNSEEN and not ((rules or MAY_CONCEAL.search(found[3])) and conceals(tag, found[3], rules)))
+        if tag in ("td", "th"):
+            spans_of = {side.lower(): max(1, int(n)) for side, n in SPAN.findall(found[3])}
+            node.wide, node.high = min(spans_of.get("col", 1), MOST_COLUMNS), spans_of.get("row", 1)
         path[-1].parts.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             node.parts.append(unescape(page[at:end.start() if end else len(page)]))
+            if tag == "style":
+                rules |= concealing_rules(node.parts[0])
             at = end.end() if end else len(page)
         elif tag not in VOID and len(path) < DEEPEST:
             path.append(node)
@@ -139,21 +168,39 @@ def table_lines(table: Node) -> list[str]:
             for c in part.parts:  # an inline element is loose too, unless it holds cells
                 cell = isinstance(c, Node) and (c.tag in BLOCKS or any(isinstance(x, Node) and x.tag in ("td", "th") for x in c.parts))
                 (cells if cell else loose.parts).append(c)
-            rows.append([render(c) for c in cells if c.shown])
+            rows.append([(render(c), c.wide, c.high) for c in cells if c.shown])
         elif part.tag in ("tbody", "thead", "tfoot"):
             todo.extend(reversed(part.parts))
         else:
             loose.parts.append(part)
-    wide = [0] * max(map(len, rows), default=0)
+    grid, taken = [], {}  # columns that a cell further up still fills, with the rows left
     for row in rows:
-        for k, cell in enumerate(row):
-            size = max(map(len, cell), default=0)
-            wide[k] = max(wide[k], size if size <= WIDEST else 0)
+        at, placed, below = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for lines, wide, high in row:
+            while at in taken:
+                at += 1
+            placed.append((at, wide, lines))
+            if high > 1:
+                below.update(dict.fromkeys(range(at, at + wide), high - 1))
+            at += wide
+        grid.append(placed)
+        taken = below
+    width = [0] * max((at + wide for row in grid for at, wide, _ in row), default=0)
+    for at, wide, lines in sorted((cell for row in grid for cell in row), key=lambda cell: cell[1]):
+        size = max(map(len, lines), default=0)
+        missing = size - sum(width[at:at + wide]) - 2 * (wide - 1)
+        if missing > 0 and size <= WIDEST:
+            width[at + wide - 1] += missing
+    starts = [0]
+    for w in width:
+        starts.append(starts[-1] + w + 2)
     out = render(loose)
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [(cell[k] if k < len(cell) else "").ljust(wide[c]) for c, cell in enumerate(row)]
-            out.append("  ".join(cells).rstrip())
+    for row in grid:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for at, _, lines in row:
+                line = (line + "  " if line.strip() and len(line) + 2 > starts[at] else line.ljust(starts[at])) + (lines[k] if k < len(lines) else "")
+            out.append(line.rstrip())
     return out
 
 
@@ -184,6 +231,8 @@ def render(node: Node) -> list[str]:
             out.end(spaced)
             out.block(render(part))
             out.end(spaced)
+        elif part.tag in FIELDS:
+            out.text(f" {' '.join(render(part))} ")
         else:  # an inline element continues the line, unless it holds blocks
             lines = render(part) if any(isinstance(x, Node) for x in part.parts) else None
             if lines is None:

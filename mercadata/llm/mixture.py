@@ -74,6 +74,22 @@ def with_probability(cells: DataFrame, keep: float) -> DataFrame:
         "probability", F.coalesce(F.least(F.lit(1.0), F.col("__factor") * F.col("scale")), F.lit(0.0))).drop("__factor")
 
 
+def drawn(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None,
+          power: float, keep: float) -> DataFrame:
+    """``docs`` with ``__tokens``, ``__weight``, ``__probability`` and ``__kept``, which clash with no column."""
+    named = {f"__by_{k}": v for k, v in dimensions.items()}
+    rows = docs.withColumns({**named, "__tokens": F.coalesce(tokens, F.lit(0)).cast("long")})
+    cells = stored(rows.groupBy(*named).agg(F.sum("__tokens").alias("tokens")), "tokens")
+    wanted = {f"__by_{k}": (targets[k].withColumnRenamed(k, f"__by_{k}") if targets else shares(cells, f"__by_{k}", power))
+              for k in dimensions}
+    scales = with_probability(rake(cells, wanted), keep).select(
+        *[F.col(k).alias(f"{k}_") for k in named], F.col("scale").alias("__weight"), F.col("probability").alias("__probability"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in named]
+    draw = F.pmod(F.xxhash64(F.lit("mixture"), *[F.col(c) for c in docs.columns]), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(scales, same, "left").withColumn("__kept", draw < F.col("__probability")).drop(
+        *named, *[f"{k}_" for k in named])
+
+
 def sample_mixture(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
                    power: float = 0.7, keep: float = 0.35) -> DataFrame:
     """Every row of ``docs`` with ``tokens``, ``weight``, ``probability`` and ``kept``.
@@ -82,16 +98,15 @@ def sample_mixture(docs: DataFrame, dimensions: dict[str, Column], tokens: Colum
     its tokens to the power ``power``. ``probability`` is in proportion to the weight, up to 1, so that
     about the share ``keep`` of all tokens is kept, or all rows with a weight if they have fewer.
     ``kept`` draws with it by a hash of the row, so a repeated run keeps the same rows. A missing
-    value is a value of its own; an empty table gives an empty one.
+    value is a value of its own; an empty table gives an empty one. Columns of ``docs`` with the name of an
+    added one are replaced by it; ``kept_documents`` keeps them.
     """
-    named = {f"__by_{k}": v for k, v in dimensions.items()}
-    rows = docs.withColumns({**named, "tokens": F.coalesce(tokens, F.lit(0)).cast("long")})
-    cells = stored(rows.groupBy(*named).agg(F.sum("tokens").alias("tokens")), "tokens")
-    wanted = {f"__by_{k}": (targets[k].withColumnRenamed(k, f"__by_{k}") if targets else shares(cells, f"__by_{k}", power))
-              for k in dimensions}
-    scales = with_probability(rake(cells, wanted), keep).select(
-        *[F.col(k).alias(f"{k}_") for k in named], F.col("scale").alias("weight"), "probability")
-    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in named]
-    draw = F.pmod(F.xxhash64(F.lit("mixture"), *[F.col(c) for c in docs.columns]), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(scales, same, "left").withColumn("kept", draw < F.col("probability")).drop(
-        *named, *[f"{k}_" for k in named])
+    added = ["tokens", "weight", "probability", "kept"]
+    rows = drawn(docs, dimensions, tokens, targets, power, keep)
+    return rows.select(*[c for c in docs.columns if c not in added], *[F.col(f"__{c}").alias(c) for c in added])
+
+
+def kept_documents(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
+                   power: float = 0.7, keep: float = 0.35) -> DataFrame:
+    """The rows of ``docs`` that ``sample_mixture`` keeps, as they were."""
+    return drawn(docs, dimensions, tokens, targets, power, keep).where("__kept").select(*docs.columns)

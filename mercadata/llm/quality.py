@@ -112,19 +112,19 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, good: int = GOOD,
     return np.array(rows[0][0] if rows else [0.0] * N_FEATURES, np.float32)
 
 
-def score(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability that a text is good, to every row; missing texts are empty.
+def score(docs: DataFrame, weights: np.ndarray, keep: list[str] | None = None, name: str = "score") -> DataFrame:
+    """Add ``name``, the probability that a text is good, to every row; missing texts are empty.
 
-    ``keep`` names the columns that stay, by default all. An older column ``score`` is replaced.
+    ``keep`` names the columns that stay, by default all. An older column of that name is replaced.
     """
-    keep = [c for c in (docs.columns if keep is None else keep) if c != "score"]
+    keep = [c for c in (docs.columns if keep is None else keep) if c != name]
     rows = docs.select(*keep, F.col("text").alias("__text"))
 
     def scored(batches):
         for batch in batches:
             for part in spans.slices(batch, "__text"):
                 value = sigmoid(features(part["__text"]) @ weights).astype(np.float64)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(value)], [*keep, "score"])
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), pa.array(value)], [*keep, name])
 
-    schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
+    schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField(name, T.DoubleType())])
     return rows.mapInArrow(scored, schema)

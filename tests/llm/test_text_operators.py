@@ -327,3 +327,24 @@ def test_empty_tables(spark, empty):
     assert score(empty, train(empty, labels, F.lit(True))).count() == 0
     assert sample_mixture(empty, {"source": F.col("source")}, F.length("text")).count() == 0
     assert shard_documents(empty).count() == 0
+
+
+def test_unclosed_tags_and_quotes_take_one_pass():
+    start = time.perf_counter()
+    assert visible_text("if a <b and c " * 100_000).startswith("if a <b and c if a")
+    assert visible_text("<p>x</p>" + "<a " * 300_000 + '"').startswith("x")
+    assert visible_text('<a title=">" ' * 100_000 + '"') is not None
+    assert time.perf_counter() - start < 20
+
+
+def test_spanning_cells_keep_columns_aligned():
+    page = ("<table><tr><th colspan=2>Name<th>Age<th>Town</tr><tr><td>Bo<td>Li<td rowspan='2'>7<td>Ulm</tr>"
+            "<tr><td>Al<td>Ray<td>Bonn</tr></table>")
+    assert visible_text(page) == "Name     Age  Town\nBo  Li   7    Ulm\nAl  Ray       Bonn"
+
+
+def test_style_rules_hide_elements():
+    style = "<style>/* .c{display:none} */ .a, #b { color:red; display: none } @media print { .c {display:none} } b.d{display:none}</style>"
+    page = style + "<p class='x a'>1</p><p id=b>2</p><p class=c>3</p><b class=d>4</b>"
+    assert visible_text(page) == "3\n\n4"
+    assert visible_text("<textarea>t</textarea><button>Go</button>now") == "t Go now"
