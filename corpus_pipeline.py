@@ -14,7 +14,7 @@ from mercadata.llm import quality
 from mercadata.llm.decontaminate import leaked_items
 from mercadata.llm.exchange import stored
 from mercadata.llm.jaccard_tree import jaccard_classes
-from mercadata.llm.mixture import sample_mixture
+from mercadata.llm.mixture import kept_documents
 from mercadata.llm.queries import text_form
 from mercadata.llm.sharding import assign_shards, regions
 from mercadata.sources.tables import read_table
@@ -26,9 +26,12 @@ SHARDS = 16
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a quality score of at least ``LEAST_QUALITY``; the model learns from all labels."""
+    """Documents with a quality score of at least ``LEAST_QUALITY``; the model learns from all labels.
+
+    A missing or blank text is scored like any other; rows without an id and repeated rows stay apart.
+    """
     weights = quality.train(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return quality.score(docs, weights).where(F.col("score") >= LEAST_QUALITY).drop("score")
+    return quality.score(docs, weights, name="__score").where(F.col("__score") >= LEAST_QUALITY).drop("__score")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,20 +44,23 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no benchmark item."""
+    """Documents that repeat no benchmark item; those without an id or a text stay."""
     leaked = leaked_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with ``MIXTURE_SHARE`` of the tokens that lifts small sources, languages and kinds of text."""
+    """A sample with ``MIXTURE_SHARE`` of the tokens that lifts small sources, languages and kinds of text.
+
+    A missing source or language is a value of its own.
+    """
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form()}
-    return sample_mixture(docs, dimensions, words, power=MIXTURE_POWER, keep=MIXTURE_SHARE).where("kept").select(*docs.columns)
+    return kept_documents(docs, dimensions, words, power=MIXTURE_POWER, keep=MIXTURE_SHARE)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their ``shard``."""
+    """The documents with their ``shard``, which replaces a column of that name; a missing id has a shard too."""
     return assign_shards(docs, regions(SHARDS))
 
 
