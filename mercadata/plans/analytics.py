@@ -63,9 +63,17 @@ class Marts:
     @property
     def items_with_category(self) -> DataFrame:
         """Sales fact items with their product's category; NULL when the product is missing."""
+        return self._with_category(self.gold.fato_vendas)
+
+    @property
+    def sold_items_with_category(self) -> DataFrame:
+        """The same items with their own columns only, for measures that need nothing of the order."""
+        return self._with_category(self.gold.sold_items.select("order_id", "product_id", "total_value"))
+
+    def _with_category(self, items: DataFrame) -> DataFrame:
         cats = self.gold.dim_produtos.select("product_id", "product_category_name")
         hot = hot_keys(self.gold.silver.order_items, "product_id")  # hot products, counted on the raw items
-        return salted_join(self.gold.fato_vendas, cats, "product_id", "left", hot=hot)
+        return salted_join(items, cats, "product_id", "left", hot=hot)
 
     def with_region(self, df: DataFrame, how: str = "left") -> DataFrame:
         return df.join(self.gold.dim_clientes.select("customer_id", "regiao"), "customer_id", how)
@@ -80,8 +88,8 @@ def gmv_by_month(gold: Gold) -> DataFrame:
 
 def average_ticket(gold: Gold) -> DataFrame:
     """Revenue per distinct order of the sales fact."""
-    agg = gold.fato_vendas.agg(F.sum("total_value").cast(REVENUE).alias("revenue"),
-                               F.count_distinct("order_id").alias("orders"))
+    agg = gold.sold_items.agg(F.sum("total_value").cast(REVENUE).alias("revenue"),
+                              F.count_distinct("order_id").alias("orders"))
     return agg.withColumn("average_ticket", ratio(F.col("revenue"), F.col("orders")))
 
 
@@ -138,9 +146,9 @@ def delivery_time_by_city(marts: Marts) -> DataFrame:
         F.count(F.lit(1)).alias("delivered_orders"), F.avg("delivery_days").alias("avg_delivery_days"))
 
 
-def _category_revenue(marts: Marts, extra: list | None = None) -> DataFrame:
-    return marts.items_with_category.groupBy("product_category_name").agg(
-        F.sum("total_value").cast(REVENUE).alias("revenue"), *(extra or []))
+def _category_revenue(marts: Marts) -> DataFrame:
+    return marts.sold_items_with_category.groupBy("product_category_name").agg(
+        F.sum("total_value").cast(REVENUE).alias("revenue"))
 
 
 def _pareto(revenue: DataFrame) -> DataFrame:

@@ -133,6 +133,11 @@ class Gold:
     def fato_vendas(self) -> DataFrame:
         return build_fato_vendas(self.silver.order_items, self.silver.orders)
 
+    @property
+    def sold_items(self) -> DataFrame:
+        """The rows of the sales fact with their item columns only, which need no join to the orders."""
+        return self.silver.order_items
+
     @property
     def fato_pagamentos(self) -> DataFrame:
         return self.silver.order_payments
@@ -290,6 +295,10 @@ class StoredGold:
         self.silver = StoredSilver(spark, silver_root)
         self.src = self.silver  # its ``orders`` carries the source order columns
 
+    @property
+    def sold_items(self) -> DataFrame:
+        return self.fato_vendas
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in GOLD_TABLES:
             raise AttributeError(name)
