@@ -529,7 +529,14 @@ def predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def critical_orders_query(spark, source_dir):
-    return critical_orders(predictions(spark, source_dir), Gold(spark, source_dir))
+    """The report over the predictions table as last written; scores the orders only if there is none."""
+    try:
+        scored = read_table(spark, layer_root(spark, "gold", source_dir), "fato_previsoes_logistica")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        scored = predictions(spark, source_dir)
+    return critical_orders(scored, Gold(spark, source_dir))
 
 
 def delay_model_backtest_query(spark, source_dir):
