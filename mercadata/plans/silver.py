@@ -17,7 +17,7 @@ from mercadata.functions.text import (
 )
 from mercadata.functions.timefn import floor_days, late_flag
 from mercadata.operators.skew import salted_join
-from mercadata.operators.aggregates import approx_positive_medians, impute_positive_median, modal_value
+from mercadata.operators.aggregates import approx_positive_medians, exact_positive_medians, impute_positive_median, modal_value
 from mercadata.plans.common import publish
 from mercadata.plans.sqlfrag import sql_floor_days, sql_normalize, sql_pad_zip, sql_title
 from mercadata.sources.tables import Sources, read_bronze, read_source, write_all, write_counted
@@ -54,10 +54,13 @@ def build_orders(orders: DataFrame) -> DataFrame:
     }).withColumn("is_delayed", late_flag("delay_diff_days"))
 
 
-def build_products(products: DataFrame) -> DataFrame:
-    """Products with a cleaned category, median-imputed measures and the volume in cm3."""
+def build_products(products: DataFrame, medians: dict[str, float | None] | None = None) -> DataFrame:
+    """Products with a cleaned category, median-imputed measures and the volume in cm3.
+
+    ``medians`` of the measures may be given where they are known.
+    """
     cleaned = products.withColumn("product_category_name", default_category("product_category_name"))
-    imputed = impute_positive_median(cleaned, PRODUCT_MEASURES)
+    imputed = impute_positive_median(cleaned, PRODUCT_MEASURES, medians)
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     return imputed.withColumn("volume_cm3", volume).select(*products.columns, "volume_cm3")
 
@@ -149,7 +152,7 @@ def refresh_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> D
     geo_ref = spark.read.parquet(f"{silver_root}/geolocation_ref.parquet")
     builders = {
         "orders": lambda: silver.orders,
-        "products": lambda: silver.products,
+        "products": lambda: build_products(silver.src.products, exact_positive_medians(silver.src.products, PRODUCT_MEASURES)),
         "customers": lambda: build_located(read_bronze(spark, bronze_root, "customers"), geo_ref, "customer"),
         "sellers": lambda: build_located(read_bronze(spark, bronze_root, "sellers"), geo_ref, "seller"),
         "order_items": lambda: silver.order_items,
