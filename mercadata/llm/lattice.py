@@ -4,10 +4,10 @@ The vocabulary is given, with a score for each piece. A word is a first piece (m
 start in the vocabulary), further pieces and a stop; its probability is the sum
 over every such cut. The scores only set the starting weights: expectation maximisation over the
 distinct words of the training documents, each with its count in the whole corpus, fits them.
-A word seen in training is one more cut, in one piece: each seen word gives up ``DISCOUNT`` of its
-count, and the lattice deals out what was given up to all words, seen or not.
 
-Phrases are longer pieces of the same kind. A text is cut after the words whose hash ends in some
+A second score also knows the training texts by heart. There a word seen in training is one more cut, in
+one piece: each seen word gives up ``DISCOUNT`` of its count, and the lattice deals out what was given up to all
+words, seen or not. Phrases are longer pieces of the same kind. A text is cut after the words whose hash ends in some
 zero bits, so equal passages are cut alike wherever they stand: into phrases of about 4 words, and
 these into phrases of about 16. A phrase is either taken whole, if training had it, or made of its parts,
 and its probability is the sum of both.
@@ -32,7 +32,7 @@ DISCOUNT = 0.75
 PHRASE_BITS = (2, 4)  # zero bits that end a phrase, for short and for long phrases
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the hashes of its words
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-          "base_score double, score double")
+          "base_score double, score double, phrase_score double")
 
 
 class Trie(NamedTuple):
@@ -227,6 +227,8 @@ def score_texts(docs: DataFrame, scored: list[tuple[str, float]], held_out: Colu
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """log10 probability of every text, learned from the rows where ``held_out`` is false.
 
+    ``score`` sums over all cuts of each word into vocabulary pieces; ``phrase_score`` also takes words and
+    phrases that training had as wholes, so it sets repeated passages apart.
     ``scored`` is a vocabulary of pieces with scores, word starts marked by U+2581. Tokens are the
     words with A-Z in lower case and one end per text. ``base_score`` is that of single words with
     one added to each count, for comparison; ``n_known`` counts tokens seen in training, and
@@ -277,8 +279,9 @@ def score_texts(docs: DataFrame, scored: list[tuple[str, float]], held_out: Colu
         n, docs, n_words = texts.num_rows, units.words.doc, len(units.words.doc)
         kind = np.flatnonzero(units.level[units.place] == 0)
         start, end = units.spelled(kind)
-        model, base = np.zeros(len(units.hash)), np.log10((count + 1) / (train + kinds + 1))
-        model[kind] = whole_or_parts(count[kind], Words(pieces, log, units.buf, start, end - start).totals(), in_words, seen)
+        pieced, model, base = np.zeros(len(units.hash)), np.zeros(len(units.hash)), np.log10((count + 1) / (train + kinds + 1))
+        pieced[kind] = Words(pieces, log, units.buf, start, end - start).totals()
+        model[kind] = whole_or_parts(count[kind], pieced[kind], in_words, seen)
         member = units.member[:n_words]
         value = np.full(n_words + n, np.log(stop))
         value[units.word_at] = model[member] + np.log(1 - stop)
@@ -290,6 +293,7 @@ def score_texts(docs: DataFrame, scored: list[tuple[str, float]], held_out: Colu
             "doc_id": texts["doc_id"], "held_out": texts["held"], "n_tokens": np.diff(units.words.first) + 1,
             "n_known": np.bincount(docs[count[member] > 0], minlength=n) + int(ends > 0), "train_tokens": np.full(n, train),
             "base_score": np.bincount(docs, base[member], n) + np.log10((ends + 1) / (train + kinds + 1)),
-            "score": np.bincount(np.searchsorted(units.end_at, begins), value, n) / np.log(10)})
+            "score": (np.bincount(docs, pieced[member] + np.log(1 - stop), n) + np.log(stop)) / np.log(10),
+            "phrase_score": np.bincount(np.searchsorted(units.end_at, begins), value, n) / np.log(10)})
 
     return corpus.each(scores, RESULT)

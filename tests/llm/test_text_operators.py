@@ -15,7 +15,7 @@ from mercadata.llm.decontaminate import leaked_items
 from mercadata.llm.fingerprints import fingerprint_documents
 from mercadata.llm.html_text import extract_text, visible_text
 from mercadata.llm.jaccard_tree import jaccard_classes, tree_links
-from mercadata.llm.lattice import score_texts
+from mercadata.llm.lattice import log_shares, score_texts, vocabulary
 from mercadata.llm.mixture import sample_mixture
 from mercadata.llm.quality import score, train
 from mercadata.llm.sharding import place, regions, shard_documents, with_shard
@@ -169,7 +169,26 @@ def test_lattice_scores(docs, texts):
         base = sum(math.log10((count[w] + 1) / (total + kinds + 1)) for w in ws)
         assert got[i].base_score == pytest.approx(base)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in count for w in ws), total)
-        assert math.isfinite(got[i].score) and got[i].score < 0
+        assert all(math.isfinite(x) and x < 0 for x in (got[i].score, got[i].phrase_score))
+
+
+def test_score_sums_over_every_cut_into_pieces(spark):
+    scored = [("▁a", -1.0), ("b", -2.0), ("▁ab", -3.0), ("ab", -4.0), ("ba", -5.0)]
+    pieces = vocabulary(scored)
+    share = dict(zip(zip(pieces.first.tolist(), pieces.texts), np.exp(log_shares(pieces.first, pieces.weight)), strict=False))
+    stop_word = np.exp(log_shares(pieces.first, pieces.weight))[-1]
+
+    def cuts(word: bytes, first: bool = True) -> float:
+        if not word:
+            return stop_word
+        return sum(share.get((first, word[:k]), 0.0) * cuts(word[k:], False) for k in range(1, len(word) + 1))
+
+    texts = ["abab ba", "a", "b abba", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stop = (len(texts) + 1) / (sum(len(t.split()) + 1 for t in texts) + 2)
+    for r in score_texts(docs, scored, F.lit(False), rounds=0).collect():
+        words = texts[r.doc_id].encode().split()
+        assert r.score == pytest.approx(math.log10(stop) + sum(math.log10((1 - stop) * cuts(w)) for w in words))
 
 
 def test_probabilities_of_all_short_texts_sum_to_at_most_one(spark):
@@ -179,8 +198,8 @@ def test_probabilities_of_all_short_texts_sum_to_at_most_one(spark):
     train = ["a", "a", "a b", "a b", "ab", "", "b a", "a b"]
     docs = spark.createDataFrame([(i, t, i >= len(train)) for i, t in enumerate(train + every)], "doc_id long, text string, held boolean")
     got = score_texts(docs, [("▁a", -1.0), ("b", -2.0)], F.col("held")).where("held_out").collect()
-    total = sum(10**r.score for r in got)
-    assert 0.5 < total <= 1
+    assert 0.5 < sum(10**r.phrase_score for r in got) <= 1
+    assert 0 < sum(10**r.score for r in got) <= 1
 
 
 def test_known_passages_are_likelier_than_their_words(spark):
@@ -190,7 +209,8 @@ def test_known_passages_are_likelier_than_their_words(spark):
     docs = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(passage)), (3, " ".join(shuffled))], "doc_id long, text string")
     got = {r.doc_id: r for r in score_texts(docs, [("▁a", 0.0)], F.col("doc_id") > 1).collect()}
     assert got[2].base_score == pytest.approx(got[3].base_score)
-    assert got[2].score > got[3].score + 100
+    assert got[2].phrase_score > got[3].phrase_score + 100
+    assert got[2].score == pytest.approx(got[3].score)
 
 
 def test_leaks_are_found_whole_and_edited(spark):
