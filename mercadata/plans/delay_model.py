@@ -299,12 +299,16 @@ def train_delay_model(gold: Gold, store: ModelStore, orders: DataFrame | None =
         .coalesce(1).write.mode("overwrite").json(store.path("config"))
 
 
-def score_orders(gold: Gold, store: ModelStore, rows: DataFrame) -> DataFrame:
-    """Order-level probability (the riskiest item) and alert for joined item ``rows``."""
+def score_orders(gold: Gold, store: ModelStore, rows: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+    """Order-level probability (the riskiest item) and alert for joined item ``rows``.
+
+    ``clock`` is as ``scoring_clock`` gives it, which is also the default.
+    """
     spark = gold.spark
     config = store.config(spark)
     model = PipelineModel.load(store.path("model"))
-    feats = build_features(rows, scoring_clock(gold.silver.orders), load_lookup(spark, store.path("route_risk")),
+    clock = clock if clock is not None else scoring_clock(gold.silver.orders)
+    feats = build_features(rows, clock, load_lookup(spark, store.path("route_risk")),
                            load_lookup(spark, store.path("category_risk")))
     per_item = delayed_probability(model, feats.select("order_id", "order_item_id", *config["features"]))
     return alerts_from_scores(per_item, config["best_threshold"])

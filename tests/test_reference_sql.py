@@ -3,6 +3,7 @@
 import pytest
 
 from mercadata.plans import analytics as A
+from mercadata.plans import backlog, drift, quarantine
 from mercadata.plans import bronze as B
 from mercadata.plans import customers as C
 from mercadata.plans import delay_model as M
@@ -29,7 +30,7 @@ ANALYTICS = ["gmv_by_month", "average_ticket", "delay_rate", "total_orders", "sl
              "customer_ltv", "average_rating", "rating_distribution", "rating_by_delay", "delay_rating_correlation",
              "worst_categories", "review_terms", "executive_kpis", "payment_mix", "seller_delay_ranking"]
 REPORTS = [(C, "customer_retention"), (C, "category_affinity"), (O, "payment_reconciliation"), (O, "route_delivery_promise"),
-           (O, "seller_scorecard")]
+           (O, "seller_scorecard"), (backlog, "order_backlog_by_day"), (drift, "feature_drift")]
 QUALITY = ["source_key_violations", "source_orphans", "gold_key_violations", "gold_orphans", "gold_required_nulls",
            "warehouse_conformance"]
 MODEL_INPUTS = ["in_flight_features", "delay_training_features", "fit_route_risk", "fit_category_risk",
@@ -67,6 +68,11 @@ def test_quality(spark, odd, name):
     assert_matches(getattr(Q, name)(spark, odd), getattr(Q, name.upper() + "_SQL"), odd)
 
 
+def test_quarantine(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_matches(quarantine.warehouse_quarantine(spark, folder), quarantine.WAREHOUSE_QUARANTINE_SQL, folder)
+
+
 @pytest.mark.parametrize("name", MODEL_INPUTS)
 def test_model_inputs(spark, sf001, name):
     assert_matches(getattr(M, name + "_query")(spark, sf001), getattr(M, name.upper() + "_SQL"), sf001)
