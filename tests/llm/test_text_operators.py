@@ -19,7 +19,7 @@ from mercadata.llm.lattice import log_shares, score_texts, vocabulary
 from mercadata.llm.mixture import sample_mixture
 from mercadata.llm.quality import score, train
 from mercadata.llm.sharding import place, regions, shard_documents, with_shard
-from mercadata.llm.suffix_dedup import remove_repeated_strings, suffix_array
+from mercadata.llm.suffix_dedup import LENGTH, WIDTH, in_smaller, remove_repeated_strings, suffix_array
 from mercadata.llm.window_dedup import remove_repeated_windows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +91,21 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
+def test_repeats_among_many_texts_take_seconds():
+    rng = np.random.default_rng(2)
+    n, half = 200_000, 100_000
+    text = rng.integers(97, 123, (n, WIDTH), np.uint8)
+    text[half:, :60] = text[:half, :60]  # 11 equal strings in every pair
+    text[half:, 60] = text[:half, 60] ^ 1
+    anchor = np.full(n, 32)
+    records = {"hash": np.arange(n, dtype=np.uint64) % half, "same": np.arange(n), "doc": np.arange(n), "size": np.full(n, WIDTH),
+               "anchor": anchor, "text": text}
+    begun = time.process_time()
+    found = in_smaller(records)
+    assert time.process_time() - begun < 4
+    assert not found[:half].any() and (found[half:] == (1 << 60 - LENGTH + 1) - 1).all()
+
+
 def family(rng, members, words, changes):
     """Shingles of copies of one text, each with some words changed."""
     base = rng.integers(0, 1 << 40, words)
